@@ -39,7 +39,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
         offsets = offsets.withColumn(total_name, F.sum("_rows").over(Window.partitionBy()))
     offsets = offsets.drop("_rows")
     joined = ordered.join(F.broadcast(offsets), part == F.col("_part"), "inner")
-    position = F.lit(start) + F.col("_offset") + F.bitwise_and(F.col("_mid"), F.lit(_LOW_BITS))
+    position = F.lit(start) + F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     return joined.withColumn(name, position.cast("bigint")).drop("_mid", "_part", "_offset")
 
 
