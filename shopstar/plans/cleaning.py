@@ -76,9 +76,8 @@ def campaign_order_reports(raw: DataFrame) -> dict[str, DataFrame]:
 
 # ---- business -----------------------------------------------------------------------------
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Standard IDs, upper-case names, mapped types, last listing per product, OTHERS removed,
-    prices rounded to cents."""
+def catalog_listings(raw: DataFrame) -> DataFrame:
+    """The last listing per cleaned product ID with upper-case mapped types, before any exclusion."""
     cleaned = raw.select(
         F.col(ORDINAL),
         fn.catalog_product_id(F.col("product_id")).alias("product_id"),
@@ -87,8 +86,13 @@ def clean_products(raw: DataFrame) -> DataFrame:
                          PRODUCT_TYPE_MERGED)).alias("product_type"),
         F.col("price"),
     )
-    last = dedupe.keep_last(cleaned, ["product_id"], [ORDINAL])
-    kept = frames.exclude(last, "product_type", EXCLUDED_PRODUCT_TYPES)
+    return dedupe.keep_last(cleaned, ["product_id"], [ORDINAL]).drop(ORDINAL)
+
+
+def clean_products(raw: DataFrame) -> DataFrame:
+    """Standard IDs, upper-case names, mapped types, last listing per product, OTHERS removed,
+    prices rounded to cents."""
+    kept = frames.exclude(catalog_listings(raw), "product_type", EXCLUDED_PRODUCT_TYPES)
     return kept.select(
         "product_id", "product_name",
         fn.category_label(F.coalesce(F.col("product_type"), F.lit(UNKNOWN_PRODUCT_TYPE))).alias("product_type"),
@@ -167,11 +171,11 @@ def delay_rows(pages: DataFrame) -> DataFrame:
     return dataset_rows(pages, "delays", DELAY_COLUMNS)
 
 
-_PAGE_ORDER = ["page_no", "row_number", "page_id"]
+PAGE_ORDER = ["page_no", "row_number", "page_id"]
 
 
-def _clean_party(rows: DataFrame, id_col: str, id_fn, extra: dict) -> DataFrame:
-    survivors = dedupe.dedupe_cascade(rows, [[id_col], ["name"]], _PAGE_ORDER)
+def _clean_party(rows: DataFrame, id_col: str, id_fn, extra: dict, sort: bool = True) -> DataFrame:
+    survivors = dedupe.dedupe_cascade(rows, [[id_col], ["name"]], PAGE_ORDER)
     cols = {
         id_col: id_fn(F.col(id_col)),
         "name": F.col("name"),
@@ -183,14 +187,20 @@ def _clean_party(rows: DataFrame, id_col: str, id_fn, extra: dict) -> DataFrame:
         "country": fn.country(F.col("country")),
         "contact_number": fn.phone(F.col("contact_number")),
     }
-    out = survivors.select(*[v.alias(k) for k, v in cols.items()], *_PAGE_ORDER)
-    return out.orderBy(F.col("creation_date").asc_nulls_last(), *_PAGE_ORDER).drop(*_PAGE_ORDER)
+    out = survivors.select(*[v.alias(k) for k, v in cols.items()], *PAGE_ORDER)
+    if not sort:
+        return out
+    return out.orderBy(F.col("creation_date").asc_nulls_last(), *PAGE_ORDER).drop(*PAGE_ORDER)
 
 
-def clean_merchants(pages: DataFrame) -> DataFrame:
+def clean_merchants(pages: DataFrame, sort: bool = True) -> DataFrame:
     """First row per raw merchant ID, then per raw name; standard IDs, streets, countries,
-    phones and timestamps; sorted by creation time, nulls last."""
-    return _clean_party(merchant_rows(pages), "merchant_id", fn.merchant_id, {})
+    phones and timestamps; sorted by creation time, nulls last.
+
+    With ``sort=False`` the rows are not sorted and keep their page order columns
+    (page_no, row_number, page_id) so a later step can order them without a second sort.
+    """
+    return _clean_party(merchant_rows(pages), "merchant_id", fn.merchant_id, {}, sort)
 
 
 def clean_staff(pages: DataFrame) -> DataFrame:
@@ -277,3 +287,29 @@ def clean_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
     lines = standardized_line_items(zipped_line_items(products, prices))
     valid = frames.keep_matching(lines, "product_id", LINE_PRODUCT_PATTERN)
     return valid.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+
+
+# DuckDB SQL over the raw tables stating what some cleaners return.
+
+CLEAN_ASSIGNMENTS_SQL = """
+SELECT order_id,
+       regexp_replace(merchant_id, 'MERCHANT([0-9]+)', 'M\\1', 'g') AS merchant_id,
+       regexp_replace(staff_id, 'STAFF([0-9]+)', 'S\\1', 'g') AS staff_id
+FROM order_assignments
+"""
+
+CLEAN_CAMPAIGN_ORDERS_SQL = """
+WITH c AS (
+  SELECT unnamed_0, order_id, replace(campaign_id, 'CAMPAIGN', 'C') AS campaign_id,
+         coalesce(try_strptime(transaction_date, '%Y-%m-%d'), try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S'),
+                  try_strptime(transaction_date, '%Y-%m-%dT%H:%M:%S'),
+                  try_strptime(transaction_date, '%m/%d/%Y'))::DATE AS transaction_date,
+         try_cast(nullif(regexp_replace(estimated_arrival, '[^0-9]', '', 'g'), '') AS INTEGER)
+           AS estimated_arrival_in_days,
+         CASE WHEN lower(trim(availed)) IN ('1', '1.0', 'true') THEN true
+              WHEN lower(trim(availed)) IN ('0', '0.0', 'false') THEN false END AS availed,
+         row_number() OVER (PARTITION BY order_id ORDER BY unnamed_0) AS rn
+  FROM campaign_orders
+)
+SELECT order_id, campaign_id, transaction_date, estimated_arrival_in_days, availed FROM c WHERE rn = 1
+"""

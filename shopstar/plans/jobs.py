@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.plans import analytics, cleaning, identity, reports
+from shopstar.plans import analytics, cleaning, identity, refresh, reports
 from shopstar.plans.loads import WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
@@ -235,3 +235,7 @@ def fact_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The product-sale fact without loading it (the plan a load would write)."""
     return warehouse(spark, raw_dir).product_sale_fact
 
+
+
+def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    return refresh.warehouse_refresh(spark, raw_dir, out_dir)

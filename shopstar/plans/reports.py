@@ -287,3 +287,65 @@ def approx_top_products(wh: Warehouse, share: float = 0.01) -> DataFrame:
     total = fact.select(F.count(F.lit(1))).scalar()
     counts = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     return counts.where(F.col("lines") >= total * F.lit(share)).select("product_id", F.col("lines").cast("bigint"))
+
+
+# DuckDB SQL over the raw tables stating what some of these reports return.
+
+LINE_PAIR_ALIGNMENT_SQL = """
+SELECT coalesce(p.pair_id, q.pair_id) AS pair_id,
+       count(p.unnamed_0) AS product_rows,
+       count(q.unnamed_0) AS price_rows,
+       count(*) FILTER (WHERE p.unnamed_0 IS NOT NULL AND q.unnamed_0 IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE p.unnamed_0 IS NOT NULL AND q.unnamed_0 IS NOT NULL
+                        AND p.order_id IS DISTINCT FROM q.order_id) AS order_mismatch
+FROM line_products p FULL JOIN line_prices q ON p.pair_id = q.pair_id AND p.unnamed_0 = q.unnamed_0
+GROUP BY 1
+"""
+
+ORDER_CLEANING_AUDIT_SQL = """
+WITH g AS (
+  SELECT source_file, order_id, user_id, estimated_arrival, transaction_date, count(*) AS n
+  FROM order_headers GROUP BY ALL
+), f AS (
+  SELECT source_file, sum(n) AS raw, count(*) AS after_repeats,
+         count(*) FILTER (WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND transaction_date IS NOT NULL)
+           AS after_required,
+         count(*) FILTER (WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND transaction_date IS NOT NULL
+           AND regexp_matches(replace(upper(trim(user_id)), 'USER', 'U'), '^U[0-9]{5}$')) AS after_user_pattern,
+         coalesce(sum(n) FILTER (WHERE n > 1), 0) AS dups
+  FROM g GROUP BY 1
+)
+SELECT source_file, 'raw' AS step, raw::BIGINT AS rows, 0::BIGINT AS removed, 0::BIGINT AS duplicate_rows FROM f
+UNION ALL SELECT source_file, 'after_repeats', after_repeats, (raw - after_repeats)::BIGINT, dups::BIGINT FROM f
+UNION ALL SELECT source_file, 'after_required', after_required, (after_repeats - after_required)::BIGINT, 0 FROM f
+UNION ALL SELECT source_file, 'after_user_pattern', after_user_pattern,
+                 (after_required - after_user_pattern)::BIGINT, 0 FROM f
+"""
+
+_PARSED_DATE_SQL = """coalesce(
+    try_strptime(transaction_date, '%Y-%m-%d'), try_strptime(transaction_date, '%Y-%m-%d %H:%M:%S'),
+    try_strptime(transaction_date, '%Y-%m-%dT%H:%M:%S'), try_strptime(transaction_date, '%m/%d/%Y'))::DATE"""
+
+LATE_EXPORT_ROWS_SQL = f"""
+WITH r AS (
+  SELECT source_file, unnamed_0, order_id, {_PARSED_DATE_SQL} AS transaction_date,
+         strptime(regexp_extract(source_file, 'order_data_([0-9]{{8}})-([0-9]{{8}})', 1), '%Y%m%d')::DATE
+           AS range_start,
+         strptime(regexp_extract(source_file, 'order_data_([0-9]{{8}})-([0-9]{{8}})', 2), '%Y%m%d')::DATE
+           AS range_end
+  FROM order_headers
+)
+SELECT source_file, unnamed_0, order_id, transaction_date, range_start, range_end,
+       (CASE WHEN transaction_date < range_start THEN transaction_date - range_start
+             ELSE transaction_date - range_end + 1 END)::INTEGER AS days_outside
+FROM r
+WHERE transaction_date IS NOT NULL AND (transaction_date < range_start OR transaction_date >= range_end)
+"""
+
+EARLIEST_ORDER_DATE_SQL = f"""
+WITH d AS (SELECT DISTINCT source_file, order_id, user_id, estimated_arrival, transaction_date FROM order_headers)
+SELECT min({_PARSED_DATE_SQL}) AS earliest
+FROM d
+WHERE order_id IS NOT NULL AND user_id IS NOT NULL AND transaction_date IS NOT NULL
+  AND regexp_matches(replace(upper(trim(user_id)), 'USER', 'U'), '^U[0-9]{{5}}$')
+"""

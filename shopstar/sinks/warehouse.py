@@ -21,12 +21,16 @@ def _columns(schema_ddl: str) -> list[tuple[str, str]]:
 
 def ensure_table(spark: SparkSession, database: str, table: str, schema_ddl: str,
                  location: str | None = None) -> str:
-    """Create ``database`` and ``database.table`` with the declared types if they do not exist."""
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
+    """Create ``database`` and ``database.table`` with the declared types if they do not exist.
+
+    ``location`` is a folder holding one sub-folder per table.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     cols = ", ".join(f"`{n}` {t}" for n, t in _columns(schema_ddl))
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
+    # With a location the table is external, so a restarted job can re-register existing files.
+    where = f" LOCATION '{location.rstrip('/')}/{table}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{where}")
     return name
 
 

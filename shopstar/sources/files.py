@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
+_EMPTY_SENTINEL = "\ue000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,12 +39,18 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", nu
     """
     options = dict(CSV_READ_OPTIONS, sep=sep)
     if keep_empty:
-        options.update(nullValue="", emptyValue="")
+        # A quoted empty field is read as a private-use sentinel, then turned back into ''.
+        options.update(nullValue="", emptyValue=_EMPTY_SENTINEL)
     df = spark.read.options(**options).csv(list(paths) if not isinstance(paths, str) else paths)
-    if null_tokens:
-        df = df.select(*[F.when(F.col(f"`{c}`").isin(list(null_tokens)), F.lit(None).cast("string"))
-                         .otherwise(F.col(f"`{c}`")).alias(c) for c in df.columns])
-    return df
+    cols = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        if keep_empty:
+            col = F.when(col == _EMPTY_SENTINEL, F.lit("")).otherwise(col)
+        if null_tokens:
+            col = F.when(col.isin(list(null_tokens)), F.lit(None).cast("string")).otherwise(col)
+        cols.append(col.alias(c))
+    return df.select(*cols)
 
 
 def read_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
