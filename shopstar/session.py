@@ -56,3 +56,34 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/shopstar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``shopstar`` package importable by Python workers of this session.
+
+    Queries that decode files in Python tasks (workbooks, pickles) call this first. The
+    package is zipped once per session on the driver and distributed with ``addPyFile``,
+    as ``--py-files`` would; clusters with the package installed lose nothing by it.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    import shopstar
+
+    package_dir = os.path.dirname(os.path.abspath(shopstar.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shopstar-pyfiles-"), "shopstar.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

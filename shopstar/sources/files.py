@@ -75,7 +75,7 @@ def read_json_columns(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     Each document is parsed on the executor as a map of maps, exploded to
     (file, index, column, value) cells and pivoted back to one row per index.
     """
-    docs = spark.read.option("wholetext", "true").text(paths if isinstance(paths, str) else list(paths))
+    docs = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
     docs = docs.select(F.col("_metadata.file_path").alias("_file"),
                        F.from_json("value", "map<string, map<string, string>>").alias("doc"))
     cells = (docs.select("_file", F.explode("doc").alias("column", "values"))

@@ -48,7 +48,7 @@ def read_records(spark: SparkSession, fmt: str, paths: list[str], trusted_digest
         return read_pickles(spark, paths, trusted_digests=trusted_digests).where(F.col("status") == "read").drop(
             "status")
     if fmt == "html":
-        pages = spark.read.option("wholetext", "true").text(paths).select(
+        pages = spark.read.text(paths, wholetext=True).select(
             F.col("_metadata.file_path").alias("path"), F.col("value").alias("html"))
         return _html_records(pages)
     raise ValueError(f"unsupported format {fmt!r}")

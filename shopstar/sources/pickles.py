@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstar.session import ship_package
+
 PICKLE_SCHEMA = "path string, row_number bigint, cells map<string, string>, status string"
 
 
@@ -65,5 +67,6 @@ def read_pickles(spark: SparkSession, paths: str | Sequence[str], trusted_digest
     if trusted_digests is None and not trust_all:
         raise PermissionError("refusing to unpickle files without trusted digests or trust_all=True")
     trusted = None if trust_all else frozenset(trusted_digests)
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     return files.select("path", "content").mapInPandas(_decoder(trusted), PICKLE_SCHEMA)

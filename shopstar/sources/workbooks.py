@@ -16,6 +16,8 @@ from xml.etree import ElementTree
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstar.session import ship_package
+
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -94,5 +96,6 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def read_xlsx(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """(path, row_number, cells) for every data row of the first sheet of each workbook."""
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     return files.select("path", "content").mapInPandas(_decode, RECORD_SCHEMA)
