@@ -14,7 +14,7 @@ from pyspark.ml.feature import (HashingTF, IDF, IndexToString, OneHotEncoder, Re
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.plans import cleaning
@@ -141,7 +141,7 @@ def availed_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def product_type_pipeline() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="product_type", outputCol="label", handleInvalid="skip"),
+        StringIndexer(inputCol="product_type", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
         IDF(inputCol="tf", outputCol="features"),
@@ -166,7 +166,7 @@ def evaluate_product_type_model(wh: Warehouse) -> dict[str, float]:
     labels = model.stages[0].labels
     decoded = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(
         model.transform(test))
-    accuracy = decoded.agg(F.avg((F.col("predicted_type") == F.col("product_type")).cast("double"))).scalar()
+    accuracy = decoded.agg(F.avg((F.col("predicted_type") == F.col("product_type")).cast("double"))).first()[0]
     top = train.groupBy("product_type").count().orderBy(F.desc("count"), "product_type").limit(1)
     majority = test.join(top.select("product_type"), "product_type", "left_semi").count() / max(test.count(), 1)
     return {"accuracy": accuracy, "majority_accuracy": majority}
