@@ -203,10 +203,10 @@ def clean_merchants(pages: DataFrame, sort: bool = True) -> DataFrame:
     return _clean_party(merchant_rows(pages), "merchant_id", fn.merchant_id, {}, sort)
 
 
-def clean_staff(pages: DataFrame) -> DataFrame:
+def clean_staff(pages: DataFrame, sort: bool = True) -> DataFrame:
     """As merchants, plus job levels with a capitalised first word."""
     return _clean_party(staff_rows(pages), "staff_id", fn.staff_id,
-                        {"job_level": fn.first_word_capital(F.col("job_level"))})
+                        {"job_level": fn.first_word_capital(F.col("job_level"))}, sort)
 
 
 def party_reports(rows: DataFrame, id_col: str, table: str) -> dict[str, DataFrame]:

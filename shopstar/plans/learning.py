@@ -158,31 +158,65 @@ def _known_type(c: F.Column) -> F.Column:
     return c.isNotNull() & ~c.isin(*cleaning.EXCLUDED_PRODUCT_TYPES)
 
 
-def evaluate_product_type_model(wh: Warehouse) -> dict[str, float]:
-    """Held-out accuracy of the name model and of always guessing the most common type."""
-    known = _listings(wh).where(_known_type(F.col("product_type")))
-    train, test = known.randomSplit([0.8, 0.2], seed=SEED)
-    model = product_type_pipeline().fit(train)
+def _type_accuracy(model: PipelineModel, rows: DataFrame) -> float:
     labels = model.stages[0].labels
     decoded = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(
-        model.transform(test))
-    accuracy = decoded.agg(F.avg((F.col("predicted_type") == F.col("product_type")).cast("double"))).first()[0]
-    top = train.groupBy("product_type").count().orderBy(F.desc("count"), "product_type").limit(1)
-    majority = test.join(top.select("product_type"), "product_type", "left_semi").count() / max(test.count(), 1)
-    return {"accuracy": accuracy, "majority_accuracy": majority}
+        model.transform(rows))
+    return decoded.agg(F.avg((F.col("predicted_type") == F.col("product_type")).cast("double"))).first()[0] or 0.0
+
+
+def _majority_type(rows: DataFrame) -> tuple[str, int]:
+    top = rows.groupBy("product_type").count().orderBy(F.desc("count"), "product_type").first()
+    return top["product_type"], top["count"]
+
+
+def select_product_type_model(known: DataFrame) -> tuple[PipelineModel | None, str, dict[str, float]]:
+    """Fit the name model and choose it only if it beats the majority type on a validation split.
+
+    Returns (model or None, majority type, validation scores); None means names carry no
+    usable signal and the majority type is the better guess.
+    """
+    train, valid = known.randomSplit([0.8, 0.2], seed=SEED)
+    model = product_type_pipeline().fit(train)
+    accuracy = _type_accuracy(model, valid)
+    majority, _ = _majority_type(train)
+    total = valid.count()
+    majority_accuracy = valid.where(F.col("product_type") == majority).count() / total if total else 0.0
+    chosen = model if accuracy > majority_accuracy else None
+    return chosen, majority, {"name_model_accuracy": accuracy, "majority_accuracy": majority_accuracy}
+
+
+def evaluate_product_type_model(wh: Warehouse) -> dict[str, float]:
+    """Held-out accuracy of the selected model and of always guessing the most common type."""
+    known = _listings(wh).where(_known_type(F.col("product_type")))
+    fit_rows, test = known.randomSplit([0.8, 0.2], seed=SEED + 1)
+    model, majority, _ = select_product_type_model(fit_rows)
+    total = test.count()
+    majority_accuracy = test.where(F.col("product_type") == majority).count() / total if total else 0.0
+    accuracy = _type_accuracy(model, test) if model is not None else majority_accuracy
+    return {"accuracy": accuracy, "majority_accuracy": majority_accuracy}
 
 
 def product_type_from_name(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Catalogue listings whose type is missing or OTHERS, with the type learnt from product names."""
+    """Catalogue listings whose type is missing or OTHERS, with a learnt type.
+
+    The name model is used when it beats the most common type on validation data;
+    otherwise every listing gets the most common type. ``method`` says which was used.
+    """
     wh = Warehouse(RawExports(spark, raw_dir))
     listings = _listings(wh)
-    model = product_type_pipeline().fit(listings.where(_known_type(F.col("product_type"))))
+    known = listings.where(_known_type(F.col("product_type")))
     unknown = listings.where(~_known_type(F.col("product_type")) | F.col("product_type").isNull())
+    model, majority, _ = select_product_type_model(known)
+    if model is None:
+        return unknown.select("product_id", "product_name", F.col("product_type").alias("listed_type"),
+                              F.lit(majority).alias("predicted_type"), F.lit("majority type").alias("method"))
+    model = product_type_pipeline().fit(known)
     labels = model.stages[0].labels
     scored = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels).transform(
         model.transform(unknown))
     return scored.select("product_id", "product_name", F.col("product_type").alias("listed_type"),
-                         "predicted_type")
+                         "predicted_type", F.lit("name model").alias("method"))
 
 
 # ---- demand forecast --------------------------------------------------------------------------

@@ -210,6 +210,15 @@ class Warehouse:
     def staff(self) -> DataFrame:
         return cleaning.clean_staff(self.raw.html_exports)
 
+    @cached_property
+    def merchant_keys(self) -> DataFrame:
+        """Cleaned merchant IDs, without the export sort the cleaned table carries."""
+        return cleaning.clean_merchants(self.raw.html_exports, sort=False).select("merchant_id")
+
+    @cached_property
+    def staff_keys(self) -> DataFrame:
+        return cleaning.clean_staff(self.raw.html_exports, sort=False).select("staff_id")
+
     @cached_property
     def delays(self) -> DataFrame:
         return cleaning.clean_delays(self.raw.html_exports)
@@ -254,7 +263,7 @@ class Warehouse:
     @cached_property
     def fact_lines(self) -> DataFrame:
         return fact_lines(self.line_items, self.products, self.orders, self.campaign_orders,
-                          self.assignments, self.merchants, self.staff)
+                          self.assignments, self.merchant_keys, self.staff_keys)
 
     @cached_property
     def product_sale_fact(self) -> DataFrame:
