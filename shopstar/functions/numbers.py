@@ -87,14 +87,21 @@ def two_decimals_text(x: Column) -> Column:
             .otherwise(text)
 
 
+def price_value(c: Column) -> Column:
+    """Strip and read a number as a double; unreadable (``$12.50``, ``1,299.00``, ``N/A``) or null gives null."""
+    s = strip(c)
+    return F.when(s.rlike(NUMBER), s.try_cast("double"))
+
+
 def price_text(c: Column) -> Column:
     """Strip and read a number; unreadable (``$12.50``, ``1,299.00``, ``N/A``) or null gives null.
 
     Readable values become text with exactly two decimals (``12.4999`` gives ``12.50``).
+    On large frames, select ``price_value`` into a column first and format that column with
+    ``two_decimals_text``: the rounding refers to the value many times, and a staged column
+    is parsed once instead of once per reference.
     """
-    s = strip(c)
-    value = F.when(s.rlike(NUMBER), s.try_cast("double"))
-    return two_decimals_text(value)
+    return two_decimals_text(price_value(c))
 
 
 def availed_flag(c: Column) -> Column:

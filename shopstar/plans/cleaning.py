@@ -271,14 +271,20 @@ def zipped_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def standardized_line_items(zipped: DataFrame) -> DataFrame:
-    """Cleaned columns of zipped lines, before the product-ID filter and the repeat collapse."""
-    return zipped.select(
+    """Cleaned columns of zipped lines, before the product-ID filter and the repeat collapse.
+
+    The price is parsed in its own projection and formatted in the next, so the parse
+    runs once per row rather than once per use inside the rounding arithmetic.
+    """
+    parsed = zipped.select(
         "pair_id", ORDINAL, "order_id",
         fn.title_case(F.col("product_name")).alias("product_name"),
         fn.line_product_id(F.col("product_id")).alias("product_id"),
-        fn.price_text(F.col("price")).alias("price"),
+        fn.price_value(F.col("price")).alias("_price_value"),
         fn.quantity(F.col("quantity")).alias("quantity"),
     )
+    return parsed.select("pair_id", ORDINAL, "order_id", "product_name", "product_id",
+                         fn.two_decimals_text(F.col("_price_value")).alias("price"), "quantity")
 
 
 def clean_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
