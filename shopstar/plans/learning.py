@@ -2,7 +2,7 @@
 
 Features are built with DataFrame aggregations; models are Spark ML pipelines, so both
 training and scoring are distributed. Every query returns scores together with the
-inputs a reader needs to judge them; held-out evaluation lives in ``evaluate_*`` helpers.
+inputs a reader needs to assess them; held-out evaluation lives in ``evaluate_*`` helpers.
 """
 
 from __future__ import annotations
