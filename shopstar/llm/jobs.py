@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.llm import leaks, pages, quality, search, secrets, tokens
+from shopstar.llm import leaks, lines, near, pages, quality, repeats, search, secrets, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -50,3 +50,18 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, as spans and digests."""
     return secrets.secret_digests(table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one."""
+    return lines.drop_duplicate_lines(table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings of 200 bytes that occur more than once are removed."""
+    return repeats.repeat_digests(table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 85 percent similar."""
+    return near.near_duplicates(table(spark, folder, "documents"), width=4, percent=85).drop("text_key")
