@@ -61,11 +61,33 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 
-    Later steps then neither repeat its work nor lose it with an executor.
+    Later steps then neither repeat its work nor lose it with an executor. Spark deletes the shuffle files
+    of a finished step when the driver collects garbage, so that is asked for here: disks then hold the
+    files of one step at a time.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession).keep(df, name)
+
+
+class Scratch:
+    """Staged tables of one job, which ``clear`` deletes once a later table holds all that is needed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.made: list[str] = []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        self.made.append(path)
+        self.spark.sparkContext._jvm.System.gc()
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete the folders that this object wrote."""
+        for path in self.made:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.made.clear()
 
 
 _SHIPPED: set[int] = set()
