@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 2_000_000
@@ -112,3 +113,16 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 def extended(df: DataFrame, columns: str) -> StructType:
     """The schema of ``df`` followed by ``columns``, given as DDL."""
     return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
+
+
+def texts_of(docs: DataFrame, keys: DataFrame, buckets: int = 1 << 20) -> DataFrame:
+    """The rows of ``docs`` that ``keys`` names by doc_id and text_key, with the other columns of ``keys``.
+
+    Few documents are usually asked for, and only theirs should be shuffled. So documents first pass a
+    filter of the keys' hash buckets, which is broadcast: at most ``buckets`` numbers, whatever the input.
+    """
+    bucket = F.pmod(F.xxhash64("text_key"), F.lit(buckets)).cast("int")
+    wanted = keys.select(bucket.alias("_bucket")).distinct()
+    keys = keys.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    return (docs.withColumn("_bucket", bucket).join(F.broadcast(wanted), "_bucket", "left_semi").drop("_bucket")
+            .join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))).drop("_id", "_key"))

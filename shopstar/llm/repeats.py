@@ -6,7 +6,9 @@ finer groups, most significant digit first, and drop whatever is alone:
 1. by the window's lowest-hashed string of GRAM bytes. Neighbouring windows mostly share it, so a whole
    run of them moves as one row, and equal windows always meet;
 2. by all bytes that the run's windows cover. Runs equal here are repeated whole;
-3. window by window, for the runs that differ from another in their group.
+3. for runs that differ from another in their group: STEP windows at a time, by the bytes they share and
+   then by the few bytes on either side;
+4. window by window, where only those sides differ.
 
 Groups left after the last pass are exactly the repeated windows. Digits are compared by 64-bit hashes.
 """
@@ -20,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import flat, pieces, prefix_hashes, signed, span_hashes
-from shopstar.session import ship_package, staged
+from shopstar.llm.batches import flat, pieces, prefix_hashes, signed, span_hashes, texts_of
+from shopstar.session import Scratch, ship_package
 
 LENGTH = 200
 GRAM = 40
+STEP = 16
+CORE = LENGTH - STEP + 1
 
 
 def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -41,9 +45,10 @@ def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one lowest gram: row, first window's start, windows, gram hash, hash of all bytes."""
+    """Runs of windows with one lowest gram: row, first window's start, windows, the gram's place in the first
+    window, gram hash, and hash of all bytes."""
     if len(data) < length:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (*[np.int64] * 4, np.uint64, np.uint64))
     running = prefix_hashes(data)
     grams = span_hashes(running, np.arange(len(data) - gram + 1), np.arange(gram, len(data) + 1))
     lowest = lowest_in_window(grams, length - gram + 1)
@@ -53,57 +58,96 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, gra
     change[1:-1] = (lowest[1:] != lowest[:-1]) | (row[1:] != row[:-1]) | (inside[1:] != inside[:-1])
     edges = np.flatnonzero(change)
     first, after = edges[:-1][inside[edges[:-1]]], edges[1:][inside[edges[:-1]]]
-    return (row[first], first - offsets[row[first]], after - first, grams[lowest[first]],
+    return (row[first], first - offsets[row[first]], after - first, lowest[first] - first, grams[lowest[first]],
             span_hashes(running, first, after - 1 + length))
 
 
+def split_runs(starts: np.ndarray, windows: np.ndarray, leads: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut runs where the gram's place in the window is a multiple of STEP, so equal windows stay in like parts.
+
+    Returns for each part: its run, first window's start, core's start (CORE bytes that all STEP windows of
+    a full part share), and the bytes before the core that the first and the last window hold.
+    """
+    low, high = (leads - windows + 1) // STEP, leads // STEP
+    count = high - low + 1
+    run = np.repeat(np.arange(len(starts)), count)
+    base = (high[run] - (np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count))) * STEP
+    most = np.minimum(leads[run], base + STEP - 1)
+    least = np.maximum((leads - windows + 1)[run], base)
+    gram = (starts + leads)[run]
+    return run, gram - most, gram - base, most - base, least - base
+
+
 def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, start, windows): runs of windows that also occur elsewhere, in any or the same text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            row, start, windows, gram, span = window_runs(*flat(batch.column("text")))
+            row, start, windows, lead, gram, span = window_runs(*flat(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)), pa.array(start),
-                 pa.array(windows), pa.array(signed(gram)), pa.array(signed(span))],
-                names=["doc_id", "text_key", "start", "windows", "gram", "span"])
+                [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)),
+                 pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int16)), pa.array(lead.astype(np.int16)),
+                 pa.array(signed(gram)), pa.array(signed(span))],
+                names=["doc_id", "text_key", "start", "windows", "lead", "gram", "span"])
 
     place = ["doc_id", "text_key", "start", "windows"]
-    found = staged(docs.mapInArrow(
-        runs, f"doc_id {kind}, text_key long, start long, windows long, gram long, span long"), "window-runs")
+    scratch, result = Scratch(docs.sparkSession), Scratch(docs.sparkSession)
+    found = scratch.keep(docs.mapInArrow(runs, f"doc_id {kind}, text_key long, start int, windows short, lead short, "
+                                         "gram long, span long"), "window-runs")
     shared = found.groupBy("gram").count().where("count > 1").select("gram")
-    found = staged(found.join(shared, "gram", "left_semi"), "shared-runs")
-    spans = found.groupBy("gram", "span").agg(F.count("*").alias("n"), F.min(F.struct(*place)).alias("one"))
-    whole = found.join(spans.where("n > 1"), ["gram", "span"], "left_semi").select(*place)
+    found = scratch.keep(found.join(shared, "gram", "left_semi"), "shared-runs")
+    spans = scratch.keep(found.groupBy("gram", "span").agg(F.count("*").alias("n"), F.min(F.struct(*place, "lead")).alias("one")),
+                   "spans")
+    whole = result.keep(found.join(spans.where("n > 1").select("gram", "span"), ["gram", "span"], "left_semi").select(*place),
+                        "repeated-runs")
 
     # One run stands for each group of equal ones where others share its gram but not all its bytes.
     mixed = spans.groupBy("gram").count().where("count > 1").select("gram")
-    single = spans.join(mixed, "gram", "left_semi").select("one.*", (F.col("n") == 1).alias("alone"))
-    parts = single.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("start", "windows", "alone")).alias("runs"))  # no more than a text has bytes
-    parts = parts.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
-    texts = docs.join(parts, docs["doc_id"].eqNullSafe(parts["_id"]) & (docs["text_key"] == parts["_key"])).dropDuplicates(
-        ["_id", "_key"]).select("doc_id", "text_key", "text", "runs")
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (spans.join(mixed, "gram", "left_semi").select("one.*", (F.col("n") == 1).alias("alone"))
+             .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "alone")).alias("runs")))  # a text has no more runs than bytes
+    texts = texts_of(docs, scratch.keep(parts, "parts"))
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             data, offsets = flat(batch.column("text"))
-            running, column = prefix_hashes(data), batch.column("runs")
-            inner = column.flatten()
-            start, count, alone = (inner.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            row = np.repeat(np.arange(batch.num_rows), np.diff(column.offsets.to_numpy()))
-            at = np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum())
-            row, alone = np.repeat(row, count), np.repeat(alone, count)
-            hashes = span_hashes(running, at + offsets[row], at + offsets[row] + LENGTH)
+            inner = batch.column("runs").flatten()
+            start, windows, lead = (inner.field(i).to_numpy().astype(np.int64) for i in range(3))
+            row = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("runs").offsets.to_numpy()))
+            run, first, core, before, least = split_runs(start + offsets[row], windows, lead)
+            cores = span_hashes(prefix_hashes(data), core, core + CORE)
+            text = data.tobytes()
+            left = [text[c - n : c] for c, n in zip(core.tolist(), before.tolist(), strict=True)]
+            right = [text[c + CORE : c + LENGTH - n] for c, n in zip(core.tolist(), least.tolist(), strict=True)]
+            take = pa.array(row[run])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)), pa.array(at),
-                 pa.array(alone), pa.array(signed(hashes))], names=["doc_id", "text_key", "start", "alone", "hash"])
-
-    each = staged(texts.mapInArrow(windows, f"doc_id {kind}, text_key long, start long, alone boolean, hash long"), "windows")
-    again = each.groupBy("hash").count().where("count > 1").select("hash")
-    rest = each.where("alone").join(again, "hash", "left_semi").select("doc_id", "text_key", "start", F.lit(1).cast("long").alias("windows"))
-    return whole.unionByName(rest)
+                [batch.column("doc_id").take(take), batch.column("text_key").take(take),
+                 pa.array((first - offsets[row[run]]).astype(np.int32)), inner.field(3).take(pa.array(run)),
+                 pa.array(signed(cores)), pa.array(left, pa.binary()), pa.array(right, pa.binary())],
+                names=["doc_id", "text_key", "start", "alone", "core", "left", "right"])
+
+    each = scratch.keep(texts.mapInArrow(steps, f"doc_id {kind}, text_key long, start int, alone boolean, core long, "
+                                          "left binary, right binary"), "steps")
+    sides = ["core", "left", "right"]
+    equal = scratch.keep(each.groupBy(*sides).agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start")).alias("one"),
+                                            F.bool_or("alone").alias("alone")), "equal-steps")
+    # A part's windows: as many as the bytes of both sides leave room for.
+    size = (F.octet_length("left") + F.octet_length("right") - STEP + 2).alias("windows")
+    like = result.keep(each.where("alone").join(equal.where("n > 1").select(*sides), sides, "left_semi").select(
+        "doc_id", "text_key", "start", size), "repeated-steps")
+    unlike = equal.groupBy("core").count().where("count > 1").select("core")
+    before = F.octet_length("left") - F.col("i")
+    single = (equal.join(unlike, "core", "left_semi").withColumn("windows", size)
+              .select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("i"))
+              .select("one.doc_id", "one.text_key", (F.col("one.start") + F.col("i")).alias("start"),
+                      (F.col("alone") & (F.col("n") == 1)).alias("alone"),
+                      F.xxhash64("core", before, F.substring("left", F.col("i") + 1, before),
+                                 F.substring("right", F.lit(1), F.lit(STEP - 1) - before)).alias("hash")))
+    again = single.groupBy("hash").count().where("count > 1").select("hash")
+    rest = single.where("alone").join(again, "hash", "left_semi").select("doc_id", "text_key", "start", F.lit(1).alias("windows"))
+    rest = result.keep(rest, "repeated-windows")
+    scratch.clear()
+    return whole.unionByName(like).unionByName(rest)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -126,7 +170,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             data, offsets = flat(batch.column("text"))
             column = batch.column("runs").fill_null([])
             inner, per_row = column.flatten(), np.diff(column.offsets.to_numpy())
-            begins = inner.field(0).to_numpy() + np.repeat(offsets[:-1], per_row)
+            begins = inner.field(0).to_numpy().astype(np.int64) + np.repeat(offsets[:-1], per_row)
             ends = begins + inner.field(1).to_numpy() - 1 + LENGTH
             depth = np.bincount(begins, minlength=len(data) + 1) - np.bincount(ends, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
