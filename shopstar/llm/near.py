@@ -3,8 +3,9 @@
 Two sets can only be similar if they share an element among the first few in a common order, rare ones
 first (the prefix filter). Documents whose sets are equal form one group from the start. For every
 prefix element the smallest set becomes the hub of all that share it, so any similar pair meets at a
-hub. At each hub the sets are intersected exactly, and only a spanning forest of the links found goes
-on, never all pairs. Hubs with many members are compared block by block in separate tasks.
+hub. Hubs first compare parity sketches, which are a small part of a set's size and never rule out a
+similar pair; sets without a possible partner leave. The rest are intersected exactly, and only a spanning
+forest of the links found goes on, never all pairs. Large hubs are compared in blocks by separate tasks.
 """
 
 from __future__ import annotations
@@ -16,24 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import flat, lists, mix, pieces, signed, words
+from shopstar.llm.batches import flat, lists, mix, pieces, signed, texts_of, words
 from shopstar.operators.components import connected_components
-from shopstar.session import ship_package, staged
+from shopstar.session import Scratch, ship_package
 
 BUCKETS = 1 << 18
 BLOCK = 1000
 COLUMNS = 4096
 
 
-def shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and row of every run of ``width`` words; a shorter text is one run of all its words."""
+def shingles(batch: pa.RecordBatch, width: int, often: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Hash and row of every run of ``width`` words; a shorter text is one run of all its words.
+
+    With ``often``, a third array says how frequent each shingle must be taken for, from its words' own
+    frequency or, above all of those, from its own.
+    """
     data, offsets = flat(batch.column("text"))
     hashes, _, before = words(data, offsets)
     counts = np.diff(before)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64))
-    rows = np.repeat(np.arange(batch.num_rows), np.maximum(0, counts - width + 1))
-    starts = np.arange(len(rows)) + np.repeat(before[:-1] - np.concatenate([[0], np.cumsum(np.maximum(0, counts - width + 1))])[:-1],
-                                              np.maximum(0, counts - width + 1))
+    runs = np.maximum(0, counts - width + 1)
+    rows = np.repeat(np.arange(batch.num_rows), runs)
+    starts = np.arange(len(rows)) + np.repeat(before[:-1] - (np.cumsum(runs) - runs), runs)
     total = np.zeros(len(rows), np.uint64)
     for i in range(width):
         total += hashes[starts + i] * factors[i]
@@ -43,16 +48,20 @@ def shingles(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]
         has = counts[short] > i
         brief[has] += hashes[before[short[has]] + i] * factors[i]
     brief += counts[short].astype(np.uint64)
-    return np.concatenate([mix(total), mix(brief)]), np.concatenate([rows, short])
+    found, rows = np.concatenate([mix(total), mix(brief)]), np.concatenate([rows, short])
+    if often is None:
+        return found, rows
+    of_words = often[0][hashes & np.uint64(BUCKETS - 1)]
+    level = often[1][found & np.uint64(BUCKETS - 1)] * np.int16(64 * width)
+    for i in range(width):
+        level[: len(starts)] += of_words[starts + i]
+    return found, rows, level
 
 
-def shingle_sets(batch: pa.RecordBatch, width: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(batch: pa.RecordBatch, width: int, often: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each row in a common order, rare ones first, and how many each row has."""
-    hashes, rows = shingles(batch, width)
-    if common is None:
-        order = np.lexsort((hashes, rows))
-    else:
-        order = np.lexsort((hashes, common[hashes & np.uint64(BUCKETS - 1)], rows))
+    hashes, rows, *level = shingles(batch, width, often)
+    order = np.lexsort((hashes, *level, rows))
     hashes, rows = hashes[order], rows[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
@@ -70,25 +79,70 @@ def set_ids(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return signed(mix(_sums(values, counts) ^ mix(_sums(mix(values), counts))))
 
 
-def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """How frequent the hash bucket of a shingle is over all documents; 0 for all but standing-out buckets.
+def frequencies(docs: DataFrame, width: int) -> np.ndarray:
+    """Levels of frequency over all documents for the hash buckets of words and of shingles.
 
-    This only orders elements, so counting by bucket changes no result. At most BUCKETS rows come back.
+    Level 0 is for buckets that don't stand out; each further one means twice as many. Levels only order
+    elements, so counting by bucket changes no result. At most 2 * BUCKETS rows come back.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros((2, BUCKETS), np.int64)
         for batch in pieces(batches):
-            total += np.bincount(shingles(batch, width)[0] & np.uint64(BUCKETS - 1), minlength=BUCKETS)
-        often = np.flatnonzero(total > 4 * total.mean() + 8)
-        yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], names=["bucket", "n"])
-
-    found = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(BUCKETS, np.int64)
-    table[found["bucket"].to_numpy()] = found["n"].to_numpy()
+            for i, hashes in enumerate((words(*flat(batch.column("text")))[0], shingles(batch, width)[0])):
+                total[i] += np.bincount(hashes & np.uint64(BUCKETS - 1), minlength=BUCKETS)
+        kind, bucket = np.nonzero(total > 4 * total.mean(1, keepdims=True) + 8)
+        yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(bucket), pa.array(total[kind, bucket])],
+                                         names=["kind", "bucket", "n"])
+
+    found = (docs.select("text").mapInArrow(run, "kind long, bucket long, n long")
+             .groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow())
+    table = np.zeros((2, BUCKETS), np.int16)
+    table[found["kind"].to_numpy(), found["bucket"].to_numpy()] = np.log2(found["n"].to_numpy().astype(float))
     return table
 
 
+def parity_sketches(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """For each set, one bit per hash value modulo the sketch's size, flipped by every element.
+
+    Sizes are powers of two of at least twice the elements. Bits that differ between two sketches are at
+    most as many as elements that only one of the sets has.
+    """
+    out, end = [], np.cumsum(counts)
+    for start, stop in zip(end - counts, end, strict=True):
+        bits = 1 << max(6, int(2 * (stop - start) - 1).bit_length())
+        odd = np.bincount((values[start:stop] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+        out.append(np.packbits(odd.astype(np.uint8), bitorder="little").tobytes())
+    return out
+
+
+def promising(sketches: list[bytes], counts: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be similar to another one here, going by sizes and sketches."""
+    width = np.array([len(x) for x in sketches])
+    found = np.zeros(len(sketches), bool)
+    for size in np.unique(width):  # similar sets have sketches of one size, or one twice as large
+        near = np.flatnonzero((width == size) | (width == 2 * size))
+        rows = [np.frombuffer(sketches[i], np.uint8) for i in near]
+        bits = np.unpackbits(np.array([x if len(x) == size else x[:size] ^ x[size:] for x in rows]), axis=1).astype(np.float32)
+        ones, n = bits.sum(1), counts[near]
+        differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+        able = differ * (100 + percent) <= (n[:, None] + n[None, :]) * (100 - percent)
+        able &= 100 * np.minimum(n[:, None], n[None, :]) >= percent * np.maximum(n[:, None], n[None, :])
+        np.fill_diagonal(able, False)
+        found[near[able.any(1)]] = True
+    return found
+
+
+def deal(members: DataFrame) -> DataFrame:
+    """Add i and j, the blocks of a hub that a task compares; a row of a large hub goes to every pair with its block."""
+    large = members.groupBy("hub").count().where(F.col("count") > BLOCK).select(
+        "hub", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    return (members.join(large, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other", "blocks"))
+
+
 def forest(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (root, member) that connect the same sets as all pairs of at least ``percent`` similarity do."""
     n = len(ids)
@@ -130,31 +184,41 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    common = spark.sparkContext.broadcast(common_shingles(docs, width))
+    often = spark.sparkContext.broadcast(frequencies(docs, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            values, counts = shingle_sets(batch, width, common.value)
+            values, counts = shingle_sets(batch, width, often.value)
             size = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
             place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
             first = signed(values[place < np.repeat(size, counts)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts), pa.array(set_ids(values, counts)),
-                 lists(first, size)], names=["doc_id", "text_key", "n_shingles", "set_id", "prefix"])
+                 lists(first, size), pa.array(parity_sketches(values, counts), pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "prefix", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    signed_docs = staged(docs.mapInArrow(
-        sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, prefix array<long>"), "shingles")
+    scratch = Scratch(spark)
+    signed_docs = scratch.keep(docs.mapInArrow(
+        sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, prefix array<long>, sketch binary"), "shingles")
     index = signed_docs.select("set_id", F.explode("prefix").alias("token"))
     hubs = index.groupBy("token").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    stars = staged(index.join(hubs.drop("last"), "token").select("set_id", "hub").distinct(), "stars")
+    stars = scratch.keep(index.join(hubs.drop("last"), "token").select("set_id", "hub").distinct(), "stars")
+
+    def sift(table: pa.Table) -> pa.Table:
+        able = promising(table["sketch"].to_pylist(), table["n_shingles"].to_numpy(), percent)
+        return table.select(["hub", "set_id"]).filter(pa.array(able))
+
+    sketches = signed_docs.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    stars = scratch.keep(deal(stars).join(sketches, "set_id").groupBy("hub", "i", "j").applyInArrow(sift, "hub long, set_id long")
+                   .distinct(), "possible-stars")
 
     # One document stands for each set; its shingles go to every hub of the set.
-    known = (stars.groupBy("set_id").agg(F.collect_list("hub").alias("hubs"))  # no more hubs than prefix elements
-             .join(signed_docs.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d")), "set_id")
-             .select("set_id", "hubs", F.col("d.doc_id").alias("_id"), F.col("d.text_key").alias("_key")))
-    texts = docs.join(known, docs["doc_id"].eqNullSafe(known["_id"]) & (docs["text_key"] == known["_key"])).select(
-        "set_id", "hubs", "text")
+    known = scratch.keep(
+        stars.groupBy("set_id").agg(F.collect_list("hub").alias("hubs"))  # no more hubs than prefix elements
+        .join(signed_docs.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d")), "set_id")
+        .select("set_id", "hubs", "d.*"), "known")
+    texts = texts_of(docs, known).select("set_id", "hubs", "text")
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -164,14 +228,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = texts.mapInArrow(elements, "set_id long, hubs array<long>, shingles array<long>").select(
         "set_id", "shingles", F.explode("hubs").alias("hub"))
-    large = stars.groupBy("hub").count().where(F.col("count") > BLOCK).select(
-        "hub", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (members.join(large, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-             .withColumn("own", block).withColumn("other", other)
-             .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id", "shingles"))
-
+    dealt = members.join(deal(stars), ["hub", "set_id"])
     def compare(table: pa.Table) -> pa.Table:
         column = table["shingles"].combine_chunks()
         counts = np.diff(column.offsets.to_numpy())
@@ -180,7 +237,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     links = dealt.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
     roots = connected_components(links)
-    grouped = signed_docs.drop("prefix").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+    grouped = signed_docs.drop("prefix", "sketch").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(least, "root", "left")
