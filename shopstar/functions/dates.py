@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 INVALID_DATA = "Invalid Data"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-_ISO_LIKE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-5][0-9]):([0-5][0-9]))?$"
-_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
+_ISO_LIKE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-5][0-9]):([0-5][0-9]))?\z"
+_US_DATE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 # Fixed-date public holidays by month and day (Philippines), the calendar's default.
 PHILIPPINE_HOLIDAYS = {

@@ -10,8 +10,8 @@ from shopstar.functions.text import strip
 _MAX_LEN = 2147483647
 
 # Patterns of well-formed identifiers after cleaning.
-LINE_PRODUCT_PATTERN = r"^P[0-9]{5}$"
-ORDER_USER_PATTERN = r"^U[0-9]{5}$"
+LINE_PRODUCT_PATTERN = r"^P[0-9]{5}\z"
+ORDER_USER_PATTERN = r"^U[0-9]{5}\z"
 
 
 def catalog_product_id(c: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.session import checkpoint_root
+from shopstar.session import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one ordered type. Direction, repeats, self-loops and nulls don't matter.
     Runs until nothing changes, however long the chains are.
     """
-    checkpoint_root(edges.sparkSession)
+    scratch = Scratch(edges.sparkSession)
     a, b = edges.columns[:2]
-    links = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-             .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))).distinct().checkpoint())
+    links = scratch.keep(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                         .where("u > v").distinct(), "links")  # with a null, u and v are equal
     before = None
     while True:
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -37,5 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
                  .unionByName(low.where("m < u").select("u", F.col("m").alias("v"))).distinct())
         low = large.groupBy("u").agg(F.min("v").alias("m"))
-        links = (large.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .unionByName(low.select("u", F.col("m").alias("v"))).distinct().checkpoint())
+        last, scratch = scratch, Scratch(edges.sparkSession)
+        links = scratch.keep(large.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                             .unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "links")
+        last.clear()

@@ -2,10 +2,8 @@
 
 Users and shared values (a device address or a card hash) form a bipartite graph: each
 user links to its values, never to every other user of a value, so a device shared by a
-third of all users adds one edge per user instead of a quadratic number of pairs. Min-label
-propagation then alternates two grouped minimums (value <- users, user <- values) until no
-label changes; each round is a partial aggregation plus joins, and the labels are
-checkpointed each round so lineage stays short and a lost executor recomputes one round only.
+third of all users adds one edge per user instead of a quadratic number of pairs. Components are then found
+to completion, in rounds that grow with the logarithm of the longest chain.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.session import checkpoint_root
+from shopstar.operators.components import connected_components
 
 CLEAN_USER_PATTERN = r"^U[0-9]+$"
 
@@ -31,32 +29,11 @@ def identity_edges(profiles: DataFrame, cards: DataFrame) -> tuple[DataFrame, Da
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(user_id, cluster_id) with cluster_id the smallest user ID of the component.
-
-    Runs to completion: the loop stops only when a round changes no label. ``max_rounds``
-    guards against a non-terminating run and raises instead of returning partial labels.
-    """
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = nodes.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        value_labels = edges.join(labels, "user_id").groupBy("value").agg(F.min("label").alias("value_label"))
-        offered = edges.join(value_labels, "value").groupBy("user_id").agg(F.min("value_label").alias("offer"))
-        updated = (labels.join(offered, "user_id", "left")
-                   .select("user_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-
-
 def user_identity_clusters(profiles: DataFrame, cards: DataFrame) -> DataFrame:
     nodes, edges = identity_edges(profiles, cards)
-    clusters = connected_components(nodes, edges)
+    # User IDs start with U and values in lower case, so a component's smallest node is a user.
+    roots = connected_components(edges).withColumnRenamed("node", "user_id")
+    clusters = nodes.join(roots, "user_id", "left").select("user_id", F.coalesce("root", "user_id").alias("cluster_id"))
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clusters.join(sizes, "cluster_id").select("user_id", "cluster_id",
                                                      F.col("cluster_size").cast("bigint"))

@@ -8,7 +8,6 @@ checkpoint folder unless given an explicit output folder.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from shopstar.plans import analytics, cleaning, identity, refresh, reports
 from shopstar.plans.loads import WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
+from shopstar.sinks.warehouse import database_for
 from shopstar.sources.html import html_table_cells
 from shopstar.sources.tables import RawExports
 
@@ -27,7 +27,7 @@ def warehouse(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF)
 
 def _target(spark: SparkSession, out_dir: str | None) -> WarehouseTarget:
     root = out_dir or scratch_path(spark, "warehouse")
-    database = "shopstar_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 1)[-1])[-40:]
+    database = database_for(root)
     return WarehouseTarget(database=database, location=f"{root}/tables", backup_folder=f"{root}/backups")
 
 

@@ -38,8 +38,8 @@ def order_features(wh: Warehouse) -> DataFrame:
     """One row per fact order: merchant, staff, basket size, units, timing and arrival promise."""
     fact = wh.fact_lines
     baskets = fact.groupBy("order_id").agg(
-        F.first("merchant_id", ignorenulls=True).alias("merchant_id"),
-        F.first("staff_id", ignorenulls=True).alias("staff_id"),
+        F.min("merchant_id").alias("merchant_id"),
+        F.min("staff_id").alias("staff_id"),
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("double").alias("units"),
         F.count_distinct("product_id").alias("products"), F.min("date_id").alias("date_id"))
     promise = wh.orders.groupBy("order_id").agg(F.min("estimated_arrival_in_days").alias("promised_days"))
@@ -228,18 +228,18 @@ def weekly_units(wh: Warehouse) -> DataFrame:
         F.sum("quantity").cast("double").alias("units"))
 
 
-def weekly_demand_forecast(spark: SparkSession, raw_dir: str, horizon: int = 4,
-                           history_weeks: int = 26) -> DataFrame:
+def weekly_demand_forecast(spark: SparkSession, raw_dir: str, horizon: int = 4) -> DataFrame:
     """Units per product type for the next ``horizon`` weeks from a least-squares trend.
 
-    The trend is fitted per type over its last ``history_weeks`` weeks with closed-form sums,
+    The trend is fitted per type over all its weeks with closed-form sums,
     so fitting is one grouped aggregation; weeks without sales count as zero units.
     """
     wh = Warehouse(RawExports(spark, raw_dir))
     weeks = weekly_units(wh)
-    last = weeks.groupBy("product_type").agg(F.max("week_start").alias("last_week"))
+    last = weeks.groupBy("product_type").agg(
+        F.min("week_start").alias("first_week"), F.max("week_start").alias("last_week"))
     spine = last.select("product_type", "last_week", F.explode(F.sequence(
-        F.date_sub("last_week", 7 * (history_weeks - 1)), F.col("last_week"), F.expr("INTERVAL 7 DAYS")))
+        F.col("first_week"), F.col("last_week"), F.expr("INTERVAL 7 DAYS")))
         .alias("week_start"))
     history = spine.join(weeks, ["product_type", "week_start"], "left").select(
         "product_type", "last_week", "week_start",

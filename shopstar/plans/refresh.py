@@ -1,15 +1,15 @@
 """The warehouse refresh: every cleaner, then every load, as one restartable job.
 
-Each step writes its output with a ``_SUCCESS`` marker under the job's folder. A rerun
-with the same folder skips finished steps and reads their output back, so a job stopped
-by a lost driver resumes at the first unfinished step. Loads read the written cleaned
+Each step writes its output with a ``_SUCCESS`` marker under the job's folder, kept apart for
+each state of the raw exports. A rerun over unchanged exports skips finished steps and reads
+their output back, so a job stopped by a lost driver resumes at the first unfinished step; after
+new exports every step runs again. Loads read the written cleaned
 tables, which also cuts the lineage of the fact's plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,8 @@ from shopstar.plans import cleaning
 from shopstar.plans.loads import LOAD_ORDER, WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
-from shopstar.sources.tables import RawExports
+from shopstar.sinks.warehouse import database_for
+from shopstar.sources.tables import RAW_TABLES, RawExports
 from shopstar.streaming.sources import exists
 
 # Cleaned tables in dependency order, with the column each is written per file by.
@@ -29,6 +30,14 @@ CLEANED_TABLES = [
 ]
 
 
+def inputs_key(spark: SparkSession, raw_dir: str, as_of: dt.date) -> str:
+    """A name for one state of the raw exports: it changes with any file's path, size or time, and with ``as_of``."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{raw_dir.rstrip('/')}/{name}.parquet" for name in RAW_TABLES])
+    count, key = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{as_of:%Y%m%d}-{count}-{key & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def _write_cleaned(wh: Warehouse, name: str, partition: str | None, path: str) -> None:
     if name == "orders":
         df = cleaning.clean_order_headers(wh.raw.order_headers, keep_source=True)
@@ -54,18 +63,19 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     """Run all cleaners and loads; return (step, table_name, rows, status) per step."""
     root = (out_dir or scratch_path(spark, "refresh")).rstrip("/")
     wh = Warehouse(RawExports(spark, raw_dir), as_of)
+    run = inputs_key(spark, raw_dir, as_of)
     statuses: list[tuple[str, str, str, str]] = []
     for name, partition in CLEANED_TABLES:
-        path = f"{root}/cleaned/{name}"
+        path = f"{root}/cleaned/{run}/{name}"
         status = "skipped" if exists(spark, f"{path}/_SUCCESS") else "done"
         if status == "done":
             _write_cleaned(wh, name, partition, path)
         wh.__dict__[name] = _read_cleaned(spark, wh, name, path)
         statuses.append(("clean", name, path, status))
-    database = "shopstar_" + re.sub(r"[^0-9a-zA-Z]", "_", root.rsplit("/", 1)[-1])[-40:]
+    database = database_for(root)
     target = WarehouseTarget(database=database, location=f"{root}/tables", backup_folder=f"{root}/backups")
     for table in LOAD_ORDER:
-        marker = f"{root}/loaded/{table}"
+        marker = f"{root}/loaded/{run}/{table}"
         status = "skipped" if exists(spark, f"{marker}/_SUCCESS") else "done"
         if status == "done":
             load_table(spark, wh, table, target)

@@ -7,6 +7,9 @@ position in declared order, casting each column, so the declared types survive a
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
@@ -19,11 +22,19 @@ def _columns(schema_ddl: str) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in struct.fields]
 
 
+def database_for(folder: str) -> str:
+    """A database name for the warehouse under ``folder``; different folders never share one."""
+    path = folder.rstrip("/")
+    readable = re.sub(r"[^0-9a-z]", "_", path.rsplit("/", 1)[-1].lower())[-40:]
+    return f"shopstar_{readable}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+
+
 def ensure_table(spark: SparkSession, database: str, table: str, schema_ddl: str,
                  location: str | None = None) -> str:
     """Create ``database`` and ``database.table`` with the declared types if they do not exist.
 
-    ``location`` is a folder holding one sub-folder per table.
+    ``location`` is a folder holding one sub-folder per table. Raises ``ValueError`` if the table exists
+    elsewhere, so one job's load can't replace the rows of another's warehouse.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     cols = ", ".join(f"`{n}` {t}" for n, t in _columns(schema_ddl))
@@ -31,6 +42,11 @@ def ensure_table(spark: SparkSession, database: str, table: str, schema_ddl: str
     # With a location the table is external, so a restarted job can re-register existing files.
     where = f" LOCATION '{location.rstrip('/')}/{table}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{where}")
+    if location:
+        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        found, wanted = (re.sub(r"^file:/*", "/", path) for path in (described["Location"], f"{location.rstrip('/')}/{table}"))
+        if found != wanted:
+            raise ValueError(f"{name} exists at {found}, not at {wanted}")
     return name
 
 
