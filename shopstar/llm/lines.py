@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import flat, lists, mix, pieces, signed, words
-from shopstar.session import ship_package, staged
+from shopstar.llm.batches import flat, lists, mix, pieces, signed, texts_of, words
+from shopstar.session import Scratch, ship_package
 
 #: Shorter lines are duplicates only when all their words agree: with one word changed they'd say something else.
 FUZZY_WORDS = 8
@@ -99,33 +99,44 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             row, number, counts, line_hash, hashes, starts = line_hashes(batch)
-            line, key, rest, sizes = line_ends(hashes, starts, counts)
+            line, key, _, _ = line_ends(hashes, starts, counts)
             order = np.argsort(line, kind="stable")
-            per_line = np.bincount(line, minlength=len(row))
-            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes[order]) - sizes[order], sizes[order])
-            rest = rest[np.repeat((np.cumsum(sizes) - sizes)[order], sizes[order]) + place]
-            ends = pa.StructArray.from_arrays([pa.array(signed(key[order])), lists(rest, sizes[order])], names=["key", "rest"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), batch.column("text_key").take(pa.array(row)), pa.array(number),
-                 pa.array(signed(line_hash)),
-                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(per_line)]), pa.int32()), ends)],
+                 pa.array(signed(line_hash)), lists(signed(key[order]), np.bincount(line, minlength=len(row)))],
                 names=["doc_id", "text_key", "line", "line_hash", "ends"])
 
-    lines = staged(docs.mapInArrow(read, f"doc_id {kind}, text_key long, line long, line_hash long, "
-                                         "ends array<struct<key: bigint, rest: array<int>>>"), "lines")
+    scratch = Scratch(docs.sparkSession)
+    lines = scratch.keep(docs.mapInArrow(
+        read, f"doc_id {kind}, text_key long, line long, line_hash long, ends array<long>"), "lines")
     place = F.struct("doc_id", "text_key", "line")
-    first = lines.groupBy("line_hash").agg(F.min(place).alias("first"))
-    ends = lines.select("line_hash", F.explode("ends").alias("end")).select("line_hash", "end.*")
-    met = ends.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a < b").select("key")
-    near = ends.join(met, "key", "left_semi").dropDuplicates(["key", "line_hash"])
-    variants = staged(near.mapInArrow(_variants, "variant long, role int, line_hash long")
-                      .join(first, "line_hash"), "variants")
+    first = scratch.keep(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("ends").alias("ends")), "first")
+    ends = first.select("line_hash", "first", F.explode("ends").alias("key"))
+    met = scratch.keep(ends.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
+                       .where("a < b").select("key"), "met")
+    wanted = scratch.keep(ends.join(met, "key", "left_semi").groupBy("first.doc_id", "first.text_key")
+                          .agg(F.collect_set("first.line").alias("wanted")), "wanted")
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            row, number, counts, line_hash, hashes, starts = line_hashes(batch)
+            column = batch.column("wanted")
+            asked = np.repeat(np.arange(batch.num_rows), np.diff(column.offsets.to_numpy())) << 40 | column.flatten().to_numpy()
+            chosen = np.flatnonzero(np.isin(row << 40 | number, asked))
+            line, key, rest, sizes = line_ends(hashes, starts[chosen], counts[chosen])
+            yield pa.RecordBatch.from_arrays([pa.array(signed(key)), lists(rest, sizes), pa.array(signed(line_hash[chosen[line]]))],
+                                             names=["key", "rest", "line_hash"])
+
+    near = (texts_of(docs, wanted).select("text", "wanted").mapInArrow(spell, "key long, rest array<int>, line_hash long")
+            .join(met, "key", "left_semi").dropDuplicates(["key", "line_hash"]))
+    variants = scratch.keep(near.mapInArrow(_variants, "variant long, role int, line_hash long")
+                      .join(first.drop("ends"), "line_hash"), "variants")
     of = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.col("first")))
     earliest = variants.groupBy("variant").agg(of(0).alias("replaced"), of(1).alias("whole"), of(2).alias("less")).where(
         "replaced IS NOT NULL OR (whole IS NOT NULL AND less IS NOT NULL)")
     partner = F.when(F.col("role") == 0, F.col("replaced")).when(F.col("role") == 1, F.col("less")).otherwise(F.col("whole"))
     near_copies = variants.join(earliest, "variant").where(partner < F.col("first")).select("line_hash").distinct()
-    return (lines.drop("ends").join(first, "line_hash").join(near_copies.withColumn("near", F.lit(True)), "line_hash", "left")
+    return (lines.drop("ends").join(first.drop("ends"), "line_hash").join(near_copies.withColumn("near", F.lit(True)), "line_hash", "left")
             .where(F.col("near") | (place > F.col("first"))).select("doc_id", "text_key", "line"))
 
 
