@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     scratch = Scratch(spark)
     signed_docs = scratch.keep(docs.mapInArrow(
         sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, prefix array<long>, sketch binary"), "shingles")
-    index = signed_docs.select("set_id", F.explode("prefix").alias("token"))
+    index = signed_docs.select("set_id", F.explode("prefix").alias("token")).repartition("token")  # for both uses
     hubs = index.groupBy("token").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
     stars = scratch.keep(index.join(hubs.drop("last"), "token").select("set_id", "hub").distinct(), "stars")
 
