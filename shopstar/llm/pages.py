@@ -24,7 +24,7 @@ from shopstar.session import ship_package
 
 TAG = re.compile(
     r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 LABEL = re.compile(r"""\bdata-label="(content|other)\"""")
 #: Elements whose inside is never text of the page.
 SILENT = frozenset("script style template noscript svg iframe head select textarea button object canvas math".split())
@@ -97,7 +97,7 @@ def read_nodes(page: str) -> list[Node]:
                 stack.pop()
             words = {w for found in NAMES.findall(m[3]) for w in re.findall("[a-z]+", "".join(found).lower())} if m[3] else ()
             label = LABEL.search(m[3]) if "data-label" in m[3] else None
-            features = [*([] if name in NEUTRAL else [f"tag={name}"]), *(f"name={w}" for w in sorted(words) if w not in ("content", "other") or not label)]
+            features = [*([] if name in NEUTRAL else [f"tag={name}"]), *(f"name={w}" for w in sorted(words))]
             nodes.append((stack[-1][0], features, "", label[1] if label else stack[-1][2]))
             stack.append((len(nodes) - 1, name, nodes[-1][3]))
     if not skip and at < len(page):
