@@ -22,6 +22,8 @@ from shopstar.session import Scratch, ship_package
 
 #: Shorter lines are duplicates only when all their words agree: with one word changed they'd say something else.
 FUZZY_WORDS = 8
+#: What tells a line's place in the corpus, in the order that makes one line earlier than another.
+PLACE = ["doc_id", "text_key", "line"]
 
 
 def _fold(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -64,7 +66,7 @@ def line_ends(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tup
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(variant, role, line): role 0 for a word replaced at one position, 1 for a whole line, 2 for one word less."""
+    """(variant, role, place of the line): role 0 for a word replaced at one position, 1 for a whole line, 2 for one word less."""
     for whole in batches:
         for at in range(0, whole.num_rows, 5000):
             batch = whole.slice(at, 5000)
@@ -84,9 +86,10 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             all_words = here[np.cumsum(counts)] - here[np.cumsum(counts) - counts] + key
             variant = np.concatenate([mix(mix(less) + place.astype(np.uint64) + np.uint64(1)), mix(all_words), mix(less)])
             role = np.repeat([0, 1, 2], [len(parts), len(counts), len(parts)])
-            line = batch.column("line_hash").take(pa.array(np.concatenate([row, np.arange(len(counts)), row])))
-            yield pa.RecordBatch.from_arrays([pa.array(signed(variant)), pa.array(role.astype(np.int32)), line],
-                                             names=["variant", "role", "line_hash"])
+            line = pa.array(np.concatenate([row, np.arange(len(counts)), row]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed(variant)), pa.array(role.astype(np.int32)), *(batch.column(c).take(line) for c in PLACE)],
+                names=["variant", "role", *PLACE])
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     lines = scratch.keep(docs.mapInArrow(
         read, f"doc_id {kind}, text_key long, line long, line_hash long, ends array<long>"), "lines")
-    place = F.struct("doc_id", "text_key", "line")
+    place = F.struct(*PLACE)
     first = scratch.keep(lines.groupBy("line_hash").agg(F.min(place).alias("first"), F.first("ends").alias("ends")), "first")
     ends = first.select("line_hash", "first", F.explode("ends").alias("key"))
     met = scratch.keep(ends.groupBy("key").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b"))
@@ -124,20 +127,26 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
             asked = np.repeat(np.arange(batch.num_rows), np.diff(column.offsets.to_numpy())) << 40 | column.flatten().to_numpy()
             chosen = np.flatnonzero(np.isin(row << 40 | number, asked))
             line, key, rest, sizes = line_ends(hashes, starts[chosen], counts[chosen])
-            yield pa.RecordBatch.from_arrays([pa.array(signed(key)), lists(rest, sizes), pa.array(signed(line_hash[chosen[line]]))],
-                                             names=["key", "rest", "line_hash"])
-
-    near = (texts_of(docs, wanted).select("text", "wanted").mapInArrow(spell, "key long, rest array<int>, line_hash long")
-            .join(met, "key", "left_semi").dropDuplicates(["key", "line_hash"]))
-    variants = scratch.keep(near.mapInArrow(_variants, "variant long, role int, line_hash long")
-                      .join(first.drop("ends"), "line_hash"), "variants")
-    of = lambda *roles: F.min(F.when(F.col("role").isin(*roles), F.col("first")))
-    earliest = variants.groupBy("variant").agg(of(0).alias("replaced"), of(1).alias("whole"), of(2).alias("less")).where(
-        "replaced IS NOT NULL OR (whole IS NOT NULL AND less IS NOT NULL)")
+            of_row = pa.array(row[chosen[line]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed(key)), lists(rest, sizes), batch.column("doc_id").take(of_row),
+                 batch.column("text_key").take(of_row), pa.array(number[chosen[line]])], names=["key", "rest", *PLACE])
+
+    # Variants are many and short-lived: they are made twice from the staged ends rather than stored.
+    at = f"doc_id {kind}, text_key long, line long"
+    near = scratch.keep(texts_of(docs, wanted).mapInArrow(spell, f"key long, rest array<int>, {at}")
+                        .join(met, "key", "left_semi").dropDuplicates(["key", *PLACE]), "near")
+    variants = near.mapInArrow(_variants, f"variant long, role int, {at}").select("variant", "role", place.alias("first"))
+    of = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
+    earliest = (variants.groupBy("variant")
+                .agg(of(0).alias("replaced"), of(1).alias("whole"), of(2).alias("less"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1 AND (replaced IS NOT NULL OR (whole IS NOT NULL AND less IS NOT NULL))").drop("n"))
     partner = F.when(F.col("role") == 0, F.col("replaced")).when(F.col("role") == 1, F.col("less")).otherwise(F.col("whole"))
-    near_copies = variants.join(earliest, "variant").where(partner < F.col("first")).select("line_hash").distinct()
-    return (lines.drop("ends").join(first.drop("ends"), "line_hash").join(near_copies.withColumn("near", F.lit(True)), "line_hash", "left")
-            .where(F.col("near") | (place > F.col("first"))).select("doc_id", "text_key", "line"))
+    near_copies = scratch.keep(variants.join(earliest, "variant").where(partner < F.col("first")).select("first").distinct(),
+                               "near-copies")
+    judged = first.select("line_hash", "first").join(near_copies.withColumn("near", F.lit(True)), "first", "left")
+    return (lines.drop("ends").join(judged, "line_hash")
+            .where(F.col("near") | (place > F.col("first"))).select(*PLACE))
 
 
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
