@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.llm.batches import flat, lists, mix, pieces, signed, texts_of, words
-from shopstar.session import Scratch, ship_package
+from shopstar.session import Scratch, ship_package, staged
 
 #: Shorter lines are duplicates only when all their words agree: with one word changed they'd say something else.
 FUZZY_WORDS = 8
+BUCKETS = 1 << 20
 #: What tells a line's place in the corpus, in the order that makes one line earlier than another.
 PLACE = ["doc_id", "text_key", "line"]
 
@@ -93,7 +94,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def duplicate_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line): every line, numbered from 0, that repeats an earlier one.
+    """(doc_id, text_key, lines): the lines of each document, numbered from 0, that repeat an earlier one.
 
     ``docs`` has doc_id, text_key and text. Earlier means a smaller doc_id, then text_key, then line.
     """
@@ -145,8 +146,10 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
     near_copies = scratch.keep(variants.join(earliest, "variant").where(partner < F.col("first")).select("first").distinct(),
                                "near-copies")
     judged = first.select("line_hash", "first").join(near_copies.withColumn("near", F.lit(True)), "first", "left")
-    return (lines.drop("ends").join(judged, "line_hash")
-            .where(F.col("near") | (place > F.col("first"))).select(*PLACE))
+    repeats = lines.drop("ends").join(judged, "line_hash").where(F.col("near") | (place > F.col("first")))
+    found = staged(repeats.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines")), "repeated-lines")
+    scratch.clear()
+    return found
 
 
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
@@ -159,12 +162,18 @@ def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.drop("n_lines", "n_dropped")
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    dropped = (duplicate_lines(keyed.select("doc_id", F.col("_text_key").alias("text_key"), "text"))
-               .groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_dropped"))
-               .withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}))
+    dropped = duplicate_lines(keyed.select("doc_id", F.col("_text_key").alias("text_key"), "text")).withColumnsRenamed(
+        {"doc_id": "_id", "text_key": "_key", "lines": "_dropped"})
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i.cast("long")))
-    return (keyed.join(dropped, keyed["doc_id"].eqNullSafe(dropped["_id"]) & (keyed["_text_key"] == dropped["_key"]), "left")
+    # Only texts that may lose lines are shuffled; the others are told by hash buckets, at most BUCKETS numbers.
+    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("_bucket")
+    touched = F.broadcast(dropped.select(bucket("_key")).distinct())
+    keyed = keyed.withColumn("_bucket", bucket("_text_key"))
+    losing = keyed.join(touched, "_bucket", "left_semi")
+    whole = keyed.join(touched, "_bucket", "left_anti")
+    return (losing.join(dropped, losing["doc_id"].eqNullSafe(dropped["_id"]) & (losing["_text_key"] == dropped["_key"]), "left")
+            .unionByName(whole, allowMissingColumns=True)
             .select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
                       if c == "text" else F.col(c) for c in docs.columns),
                     F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
