@@ -75,14 +75,14 @@ def _cents_half_even(x: Column) -> Column:
 
 
 def two_decimals_text(x: Column) -> Column:
-    """Format a double with exactly two decimals, rounding its exact value half to even."""
+    """Format a double with exactly two decimals, rounding its exact value half to even; infinite values give null."""
     cents = _cents_half_even(x)
     whole = F.abs(cents)
     text = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
                     F.floor(whole / 100).cast("string"), F.lit("."),
                     F.lpad((whole % 100).cast("string"), 2, "0"))
     # Beyond 2**53 cents there are no fractional digits to round.
-    return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string")) \
+    return F.when(x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("string")) \
             .when(F.abs(x) >= F.lit(9.0e13), F.format_string("%.2f", x)) \
             .otherwise(text)
 

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.functions.ids import LINE_PRODUCT_PATTERN
+from shopstar.functions.ids import LINE_PRODUCT_PATTERN, campaign_id
+from shopstar.functions.numbers import percentage
 from shopstar.operators import joins
 from shopstar.operators.positions import ntile_column, with_positions
-from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from shopstar.plans.warehouse import DEFAULT_AS_OF, UNKNOWN_MERCHANT, UNKNOWN_STAFF, Warehouse
 
 
 def _dated_fact(wh: Warehouse) -> DataFrame:
@@ -41,12 +42,17 @@ def revenue_by_type_month(wh: Warehouse) -> DataFrame:
     dated = lines.join(wh.orders.select("order_id", "transaction_date"), "order_id").where(
         F.col("transaction_date").isNotNull())
     typed = dated.join(wh.products.select("product_id", "product_type"), "product_id")
-    amount = F.col("price").cast("decimal(20,2)") * F.col("quantity")
     return (typed.groupBy(F.year("transaction_date").cast("int").alias("year"),
                           F.month("transaction_date").cast("int").alias("month"), "product_type")
-            .agg(F.sum(amount).alias("_revenue"), F.count(F.lit(1)).alias("lines"))
-            .select("year", "month", "product_type", F.round("_revenue", 2).cast("double").alias("revenue"),
-                    "lines"))
+            .agg(line_value().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+            .select("year", "month", "product_type", "revenue", "lines"))
+
+
+def line_value() -> Column:
+    """The summed price times quantity of lines: exact to the cent, but for prices too large for a decimal."""
+    exact = F.col("price").try_cast("decimal(20,2)")
+    huge = F.when(exact.isNull(), F.col("price").try_cast("double") * F.col("quantity"))
+    return F.coalesce(F.sum(exact * F.col("quantity")).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(huge), F.lit(0.0))
 
 
 def top_products_by_month(wh: Warehouse, k: int = 10) -> DataFrame:
@@ -160,3 +166,61 @@ def basket_product_pairs(wh: Warehouse, min_orders: int = 20) -> DataFrame:
         (F.col("together") / F.col("total_orders")).cast("double").alias("support"),
         (F.col("together") * F.col("total_orders") / (F.col("_with_a") * F.col("_with_b"))).cast("double")
         .alias("lift"))
+
+
+def order_parties(wh: Warehouse) -> DataFrame:
+    """The distinct (order_id, merchant_id, staff_id) assignments whose merchant and staff member are known."""
+    known = joins.keep_known(joins.keep_known(wh.assignments, wh.merchant_keys, "merchant_id"), wh.staff_keys, "staff_id")
+    return known.select("order_id", "merchant_id", "staff_id").distinct()
+
+
+def order_sla_breaches(wh: Warehouse) -> DataFrame:
+    """Orders with a recorded delay, and those delayed longer than promised, per merchant and month.
+
+    A breach is a delay in days above the order's promised arrival in days. An order without a known merchant
+    counts for the unknown one, an order with several for each.
+    """
+    promised = wh.orders.where("transaction_date IS NOT NULL AND estimated_arrival_in_days IS NOT NULL").select(
+        "order_id", F.trunc("transaction_date", "month").alias("month"),
+        F.col("estimated_arrival_in_days").cast("long").alias("promise"))
+    excess = (promised.join(wh.delays.where("delay_in_days IS NOT NULL"), "order_id")
+              .groupBy("order_id", "month").agg(F.max(F.col("delay_in_days") - F.col("promise")).alias("excess")))
+    merchants = order_parties(wh).select("order_id", "merchant_id").distinct()
+    return (excess.join(merchants, "order_id", "left")
+            .groupBy(F.coalesce("merchant_id", F.lit(UNKNOWN_MERCHANT)).alias("merchant_id"),
+                     F.year("month").alias("year"), F.month("month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.count_if(F.col("excess") > 0).alias("breaches"),
+                 F.max(F.when(F.col("excess") > 0, F.col("excess"))).alias("worst_excess_days")))
+
+
+def campaign_discount_value(wh: Warehouse) -> DataFrame:
+    """What each campaign's discount is worth over the orders that availed it, at the prices of their lines."""
+    availed = wh.campaign_orders.where("availed").select("order_id", "campaign_id")
+    priced = joins.keep_known_bounded(wh.line_items.where("price IS NOT NULL"), wh.products, "product_id",
+                                      LINE_PRODUCT_PATTERN)
+    gross = priced.groupBy("order_id").agg(line_value().alias("gross"))
+    listed = (wh.raw.campaign_list.groupBy("campaign_name").agg(F.min_by(F.struct("*"), "unnamed_0").alias("c")).select(
+        campaign_id(F.col("c.campaign_id")).alias("campaign_id"), percentage(F.col("c.discount")).alias("discount"),
+        "c.unnamed_0").where("campaign_id IS NOT NULL")
+        .groupBy("campaign_id").agg(F.min_by("discount", "unnamed_0").alias("discount_rate")))
+    totals = availed.join(gross, "order_id", "left").groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("gross"), F.lit(0.0)).alias("gross_value"))
+    return totals.join(listed, "campaign_id", "left").select(
+        "campaign_id", "orders", "gross_value", "discount_rate",
+        (F.col("gross_value") * F.col("discount_rate")).alias("discount_value"))
+
+
+def staff_workload_by_month(wh: Warehouse) -> DataFrame:
+    """Distinct orders and the units on their lines per staff member and month.
+
+    An order without known staff counts for the unknown member, an order with several in full for each.
+    """
+    months = wh.orders.where("transaction_date IS NOT NULL").select(
+        "order_id", F.trunc("transaction_date", "month").alias("month")).distinct()
+    lines = joins.keep_known_bounded(wh.line_items, wh.products, "product_id", LINE_PRODUCT_PATTERN)
+    units = lines.groupBy("order_id").agg(F.sum(F.col("quantity").cast("long")).alias("units"))
+    staff = order_parties(wh).select("order_id", "staff_id").distinct()
+    return (months.join(units, "order_id", "left").join(staff, "order_id", "left")
+            .groupBy(F.coalesce("staff_id", F.lit(UNKNOWN_STAFF)).alias("staff_id"),
+                     F.year("month").alias("year"), F.month("month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")))

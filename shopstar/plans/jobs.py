@@ -152,6 +152,18 @@ def basket_product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.basket_product_pairs(warehouse(spark, raw_dir))
 
 
+def order_sla_breaches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.order_sla_breaches(warehouse(spark, raw_dir))
+
+
+def campaign_discount_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.campaign_discount_value(warehouse(spark, raw_dir))
+
+
+def staff_workload_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.staff_workload_by_month(warehouse(spark, raw_dir))
+
+
 # ---- reports ----------------------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:

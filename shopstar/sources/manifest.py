@@ -10,6 +10,7 @@ way Spark lists files for any scan; the rows themselves are read and decoded on
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,26 +23,36 @@ from shopstar.sources.workbooks import read_xlsx
 SUPPORTED = ("csv", "parquet", "json", "html", "xlsx", "pkl")
 
 
-def _as_records(df: DataFrame, ordinal: Column | None = None) -> DataFrame:
-    cols = [c for c in df.columns if c != "_path"]
-    cells = F.create_map(*[x for c in cols for x in (F.lit(c), F.col(f"`{c}`").cast("string"))])
-    return df.select(F.col("_path").alias("path"), (ordinal if ordinal is not None else F.lit(None))
-                     .cast("bigint").alias("row_number"), cells.alias("cells"))
+def _as_records(df: DataFrame) -> DataFrame:
+    cells = F.create_map(*[x for c in df.columns if c not in ("_path", "_row")
+                           for x in (F.lit(c), F.col(f"`{c}`").cast("string"))])
+    return df.select(F.col("_path").alias("path"), F.col("_row").cast("bigint").alias("row_number"), cells.alias("cells"))
 
 
-def _with_path(df: DataFrame) -> DataFrame:
-    return df.withColumn("_path", F.col("_metadata.file_path"))
+def with_row_ordinal(df: DataFrame) -> DataFrame:
+    """Add ``_path`` and ``_row``, each row's file and its position there from 0.
+
+    For CSV and JSON files read with ``multiLine``. Those are never split, so a file's rows have consecutive
+    IDs; its first one is subtracted.
+    """
+    placed = df.withColumns({"_path": F.col("_metadata.file_path"), "_id": F.monotonically_increasing_id()})
+    starts = placed.groupBy("_path").agg(F.min("_id").alias("_start"))
+    return placed.join(starts, "_path").withColumn("_row", F.col("_id") - F.col("_start")).drop("_id", "_start")
 
 
 def read_records(spark: SparkSession, fmt: str, paths: list[str], trusted_digests: Iterable[str] | None = None
                  ) -> DataFrame:
-    """Records (path, row_number, cells) of files in one format."""
+    """Records (path, row_number, cells) of files in one format that hold rows of one table.
+
+    The CSV files of one table must agree on their header. Parquet files may lack columns that others have.
+    """
     if fmt == "csv":
-        return _as_records(_with_path(read_csv(spark, paths)))
+        return _as_records(with_row_ordinal(read_csv(spark, paths)))
     if fmt == "parquet":
-        return _as_records(_with_path(spark.read.parquet(*paths)))
+        files = spark.read.option("mergeSchema", "true").parquet(*paths)
+        return _as_records(files.withColumns({"_path": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}))
     if fmt == "json":
-        return _as_records(_with_path(read_json_records(spark, paths)))
+        return _as_records(with_row_ordinal(read_json_records(spark, paths)))
     if fmt == "xlsx":
         return read_xlsx(spark, paths)
     if fmt == "pkl":
@@ -67,50 +78,34 @@ def extension(path: Column) -> Column:
 
 def ingest(spark: SparkSession, manifest: DataFrame, trusted_digests: Iterable[str] | None = None
            ) -> tuple[DataFrame, DataFrame]:
-    """Read every file of ``manifest`` by its extension.
+    """Read every file of ``manifest`` by its extension, with one scan per format and table.
 
     Returns (records, skipped): records are (table_name, path, source_file, row_number, cells);
     skipped lists (path, table_name, reason) for files with an unsupported extension or that
-    were refused.
+    were refused. A file listed twice for a table is read once.
     """
-    listed = manifest.select("path", "table_name", extension(F.col("path")).alias("fmt"))
-    files = [tuple(r) for r in listed.collect()]
-    parts = []
+    listed = manifest.select("path", "table_name", extension(F.col("path")).alias("fmt")).distinct()
     trusted = list(trusted_digests) if trusted_digests is not None else None
-    for fmt in SUPPORTED:
-        paths = sorted({p for p, _, f in files if f == fmt})
-        if not paths:
-            continue
-        if fmt == "pkl" and trusted is None:
+    files: dict[tuple[str, str | None], list[str]] = {}
+    for path, table, fmt in sorted(map(tuple, listed.collect()), key=str):
+        files.setdefault((fmt, table), []).append(path)
+    records = [spark.createDataFrame([], "path string, row_number bigint, cells map<string, string>, table_name string")]
+    skipped = [listed.where(~F.col("fmt").isin(*SUPPORTED)).select(
+        "path", "table_name", F.lit("unsupported extension").alias("reason"))]
+    if trusted is None:
+        skipped.append(listed.where(F.col("fmt") == "pkl").select(
+            "path", "table_name", F.lit("no trusted digests").alias("reason")))
+    for (fmt, table), paths in files.items():
+        if fmt not in SUPPORTED or (fmt == "pkl" and trusted is None):
             continue
-        parts.append(read_records(spark, fmt, paths, trusted))
-    tables = listed.select(F.col("path").alias("_listed_path"), "table_name")
-    records = None
-    for part in parts:
-        records = part if records is None else records.unionByName(part)
-    if records is None:
-        records = spark.createDataFrame([], "path string, row_number bigint, cells map<string, string>")
-    # File paths come back fully qualified; match on the file name within the manifest's paths.
-    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
-    tables = tables.withColumn("_file", F.regexp_extract(F.col("_listed_path"), r"([^/]+)$", 1))
-    routed = records.withColumn("_file", name).join(tables, "_file").select(
-        "table_name", "path", F.col("_file").alias("source_file"), "row_number", "cells")
-    unsupported = listed.where(~F.col("fmt").isin(*SUPPORTED)).select("path", "table_name",
-                                                                        F.lit("unsupported extension").alias("reason"))
-    refused_parts = [unsupported]
-    pkl = [p for p, _, f in files if f == "pkl"]
-    if pkl:
-        if trusted is None:
-            refused_parts.append(listed.where(F.col("fmt") == "pkl").select(
-                "path", "table_name", F.lit("no trusted digests").alias("reason")))
-        else:
-            refused = read_pickles(spark, pkl, trusted_digests=trusted).where(F.col("status") == "refused")
-            refused_parts.append(refused.select("path", F.lit(None).cast("string").alias("table_name"),
-                                                F.lit("untrusted pickle").alias("reason")))
-    skipped = refused_parts[0]
-    for p in refused_parts[1:]:
-        skipped = skipped.unionByName(p)
-    return routed, skipped
+        name = F.lit(table).cast("string").alias("table_name")
+        records.append(read_records(spark, fmt, paths, trusted).select("*", name))
+        if fmt == "pkl":
+            refused = read_pickles(spark, paths, trusted_digests=trusted).where(F.col("status") == "refused")
+            skipped.append(refused.select("path", name, F.lit("untrusted pickle").alias("reason")))
+    source_file = F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file")
+    return (reduce(DataFrame.unionByName, records).select("table_name", "path", source_file, "row_number", "cells"),
+            reduce(DataFrame.unionByName, skipped))
 
 
 def order_rows(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstar.operators import frames
 from shopstar.operators.calendar import time_spine
 from shopstar.sources.files import NULL_TOKENS, read_csv, read_json_columns, read_json_records, read_tsv
+from shopstar.sources.manifest import ingest
 from tests.conftest import rows
 
 
@@ -57,3 +58,21 @@ def test_header_helpers(spark):
     assert [r.u for r in kept.collect()] == ["U00001"]
     filled = frames.fill_defaults(spark.createDataFrame([(None,)], "c string"), {"c": "C00000"})
     assert filled.select(F.col("c")).first()[0] == "C00000"
+
+
+def test_manifest_keeps_tables_and_equal_file_names_apart(spark, tmp_path):
+    # Files and the unsupported note are made up for this test.
+    files = {"x/rows.csv": "order_id,user_id\nO1,U1\nO2,U2\n", "y/rows.csv": "order_id,user_id\nO3,U3\n",
+             "z/rows.csv": "product_id,product_name\nP1,Lamp\n", "x/notes.txt": "hello",
+             "x/rows.json": json.dumps([{"order_id": "O4"}, {"order_id": "O5"}])}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    listed = [(str(tmp_path / n), "products" if n.startswith("z") else "orders") for n in files]
+    records, skipped = ingest(spark, spark.createDataFrame(listed + listed[:1], "path string, table_name string"))
+    got = sorted((r.table_name, r.row_number, tuple(sorted(r.cells.items()))) for r in records.collect())
+    order = lambda row, n: ("orders", row, (("order_id", f"O{n}"), ("user_id", f"U{n}")))
+    assert got == sorted([order(0, 1), order(1, 2), order(0, 3), ("orders", 0, (("order_id", "O4"),)),
+                          ("orders", 1, (("order_id", "O5"),)),
+                          ("products", 0, (("product_id", "P1"), ("product_name", "Lamp")))])
+    assert [(r.path, r.reason) for r in skipped.collect()] == [(str(tmp_path / "x/notes.txt"), "unsupported extension")]
