@@ -1,7 +1,8 @@
 """Document quality by co-training: a text view and a page-metadata view teach each other.
 
-The text view sees which characters follow which and how often words repeat. The metadata view sees
-language, source, length and layout, but no text. Both start from labelled documents. In each
+A document is good if it is neither junk nor toxic. The text view sees which characters follow which,
+how often words repeat, and how telling words begin. The metadata view sees language, source, length
+and layout, but no text. Both start from labelled documents. In each
 round, either view labels the unlabelled documents it is surest of for the other view, which then
 learns from them too. At last each view's score is calibrated on labelled rows that it never learned
 from, and the calibrated scores add up to one probability for every document.
@@ -14,15 +15,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import extended, flat, pieces, words
+from shopstar.llm.batches import extended, flat, mix, pieces, words
 from shopstar.session import ship_package
 
 #: Characters by what they are: letters by case, digits, spaces and line ends together, every other sign alone.
 PAIR_BITS = 10
 METADATA = 4 + 32 + 9
+#: Words count by their first bytes, which their inflected forms share, in hash buckets; the most telling ones are learned.
+BEGINNING, WORD_BITS, TELLING = 7, 15, 1024
+_LETTERS = np.full(256, 32, np.uint8)
+_LETTERS[48:58], _LETTERS[97:123], _LETTERS[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
+_LETTERS[65:91] = _LETTERS[97:123]
 
 
 def _groups(data: np.ndarray) -> np.ndarray:
@@ -48,6 +54,53 @@ def text_view(batch: pa.RecordBatch) -> np.ndarray:
                       (same / n)[:, None], (n < 5)[:, None]]).astype(np.float32)
 
 
+def word_beginnings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash bucket of the beginning of every run of letters and digits, A-Z in lower case."""
+    data, offsets = flat(batch.column("text"))
+    data = np.concatenate([_LETTERS[data], np.full(BEGINNING, 32, np.uint8)])
+    begins = data != 32
+    begins[1:] &= (data[:-1] == 32) | np.isin(np.arange(1, len(data)), offsets, kind="table")
+    starts = np.flatnonzero(begins)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    code, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
+    for i in range(BEGINNING):
+        inside &= (data[starts + i] != 32) & (starts + i < offsets[rows + 1])
+        code = code << np.uint64(8) | np.where(inside, data[starts + i], 0).astype(np.uint64)
+    return rows, (mix(code) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def word_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The distinct hash buckets of each row's words, two bytes each."""
+    rows, bucket = word_beginnings(batch)
+    both = np.unique(rows << WORD_BITS | bucket)
+    ends = np.searchsorted(both >> WORD_BITS, np.arange(1, batch.num_rows))
+    return np.split((both & (1 << WORD_BITS) - 1).astype(np.uint16), ends)
+
+
+def telling_words(bucket: np.ndarray, of: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """A weight for each hash bucket, 0 for all but those that tell good texts from bad ones best.
+
+    ``bucket`` are the words of all rows, ``of`` their rows; rows whose ``label`` is neither 1 nor 0 don't count.
+    """
+    n = np.array([[(label == value).sum()] for value in (0, 1)])
+    count = np.array([np.bincount(bucket[label[of] == value], minlength=1 << WORD_BITS) for value in (0, 1)])
+    share = (count + 0.5) / (n + 1)
+    apart = np.abs(share[1] - share[0]) / np.sqrt((share * (1 - share) / np.maximum(1, n)).sum(0))
+    best = np.argsort(-apart, kind="stable")[:TELLING]
+    weights = np.zeros(1 << WORD_BITS, np.float32)
+    weights[best] = np.sqrt(np.abs(np.log(share[1, best] / share[0, best]))) / 3  # in proportion to the other columns
+    return weights
+
+
+def word_columns(rows: np.ndarray, bucket: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """One column for each telling word, with its weight in the rows that hold it."""
+    column = np.cumsum(weights > 0) - 1
+    used = weights[bucket] > 0
+    found = np.zeros((n, int((weights > 0).sum())), np.float32)
+    found[rows[used], column[bucket[used]]] = weights[bucket[used]]
+    return found
+
+
 def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
     """Language and source as hashed indicators, length, and the layout of lines and letter cases."""
     data, offsets = flat(batch.column("text"))
@@ -70,7 +123,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, decay: float
     """Weights of a logistic regression, the last for the constant, by accelerated gradient descent."""
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     weight = weight / weight.sum()
-    step = 4 / float((weight * (x**2).sum(1)).sum() + decay)
+    step = 4 / float((weight * np.einsum("ij,ij->i", x, x)).sum() + decay)
     w = v = np.zeros(x.shape[1])
     for t in range(steps):
         miss = weight * (1 / (1 + np.exp(-(x @ v.astype(x.dtype)))) - y)
@@ -91,6 +144,11 @@ class QualityModel:
     text: np.ndarray
     metadata: np.ndarray
     blend: np.ndarray
+    words: np.ndarray | None = None
+
+    def text_with_words(self, batch: pa.RecordBatch) -> np.ndarray:
+        """The text view with a column for each telling word."""
+        return np.hstack([text_view(batch), word_columns(*word_beginnings(batch), self.words, batch.num_rows)])
 
     def score(self, text: np.ndarray, metadata: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text score, metadata score and combined probability of good quality."""
@@ -99,15 +157,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-a)), 1 / (1 + np.exp(-b)), 1 / (1 + np.exp(-odds))
 
 
+def held_out(label: np.ndarray) -> np.ndarray:
+    """Every fifth labelled row, which only the calibration learns from."""
+    return np.flatnonzero(label >= 0)[::5]
+
+
 def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 3, share: float = 0.1,
              sure: float = 0.95) -> QualityModel:
     """Fit both views; ``label`` is 1, 0, or -1 for unlabelled rows.
 
-    Every fifth labelled row is held out for calibration. In each round a view passes on up to
+    The rows of ``held_out`` are left for calibration. In each round a view passes on up to
     ``share`` of the unlabelled rows per class, those it is surest of and at least ``sure`` about.
     """
-    labelled = np.flatnonzero(label >= 0)
-    held, known = labelled[::5], np.setdiff1d(labelled, labelled[::5])
+    held = held_out(label)
+    known = np.setdiff1d(np.flatnonzero(label >= 0), held)
     views = (text, metadata)
     taught = [np.where(np.isin(np.arange(len(label)), known), label, -1) for _ in views]
     weights = [np.zeros(0), np.zeros(0)]
@@ -131,7 +194,8 @@ def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds:
 def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> DataFrame:
     """Add ``text_score``, ``metadata_score`` and ``quality_score``, probabilities of good quality, to ``docs``.
 
-    ``docs`` has doc_id, text, lang and source; ``labels`` has doc_id and quality, 1 or 0. The model
+    ``docs`` has doc_id, text, lang and source; ``labels`` has doc_id, quality and, if known, toxic, each 1
+    or 0. A document is good if its quality is 1 and it isn't toxic, and bad if either is known to fail. The model
     learns from at most ``max_rows`` labelled documents and as many unlabelled ones, chosen by a
     hash of their ID; then every document is scored on its whole text. Null texts count as empty, and
     null languages and sources as unknown. Labels that are null, or contradict each other, are left
@@ -139,13 +203,22 @@ def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("text_score", "metadata_score", "quality_score")
-    clear = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
-             .agg(F.min("quality").alias("label"), F.max("quality").alias("_most")).where("label = _most").drop("_most"))
+
+    def agreed(column: str) -> Column:
+        value = F.when(F.col(column).isin(0, 1), F.col(column))
+        return F.when(F.min(value) == F.max(value), F.min(value))
+
+    good = agreed("quality") == 1
+    if "toxic" in labels.columns:
+        good &= agreed("toxic") == 0
+    clear = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(good.cast("int").alias("label")).where("label IS NOT NULL")
+
     def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=500):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), *(pa.array([row.tobytes() for row in view(batch)], pa.binary())
-                                          for view in (text_view, metadata_view))], names=["label", "text", "metadata"])
+                                          for view in (text_view, metadata_view, word_sets))],
+                names=["label", "text", "metadata", "words"])
 
     def sample(which: DataFrame) -> DataFrame:
         return which.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -155,7 +228,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -
     chosen = sample(ids.join(clear, "doc_id")).unionByName(sample(unlabelled))  # at most 2 * max_rows
     rows = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
             .withColumn("label", F.col("label").cast("int"))
-            .mapInArrow(views, "label int, text binary, metadata binary").toArrow())
+            .mapInArrow(views, "label int, text binary, metadata binary, words binary").toArrow())
     label = rows["label"].to_numpy()
     if len({*label.tolist()} - {-1}) < 2:
         empty = F.lit(None).cast("double")
@@ -163,11 +236,21 @@ def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -
     matrix = lambda name: np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(len(label), -1)
     text, metadata = matrix("text"), matrix("metadata")
     order = np.lexsort((*metadata[:, 36:39].T, *text[:, -2:].T, label))  # the same rows give the same model
-    model = co_train(text[order], metadata[order], label[order])
+    sets = rows["words"].to_pylist()
+    of = np.repeat(np.arange(len(label)), [len(x) // 2 for x in sets])
+    bucket = np.frombuffer(b"".join(sets), np.uint16).astype(np.int64)
+    learned = np.full(len(label), -1)
+    known = np.setdiff1d(order[label[order] >= 0], order[held_out(label[order])])
+    learned[known] = label[known]
+    weights = telling_words(bucket, of, learned)
+    text = np.hstack([text, word_columns(of, bucket, weights, len(label))])[order]
+    del rows, sets, of, bucket  # the driver needs the room to learn
+    model = co_train(text, metadata[order], label[order])
+    model.words = weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=500):
-            scores = model.score(text_view(batch), metadata_view(batch))
+            scores = model.score(model.text_with_words(batch), metadata_view(batch))
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(s.astype(float)) for s in scores)],
                                              names=[*batch.schema.names, "text_score", "metadata_score", "quality_score"])
 
