@@ -50,7 +50,7 @@ def line_hashes(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def line_ends(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(line, hash of one end, the other words' short hashes, their number) for lines of FUZZY_WORDS or more.
+    """(line, hash of one end, the other words' hashes, their number) for lines of FUZZY_WORDS or more.
 
     An end has the largest power of two of words up to half the line. A line whose length is a power of two
     also gives ends of half that size, which lines one word shorter have.
@@ -63,7 +63,7 @@ def line_ends(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tup
     key = np.concatenate([_fold(hashes, first, size), ~_fold(hashes, last, size)])
     rest, begin = np.tile(counts[line] - size, 2), np.concatenate([first + size, first])
     place = np.arange(rest.sum()) - np.repeat(np.cumsum(rest) - rest, rest)
-    return np.tile(line, 2), key, (hashes[np.repeat(begin, rest) + place] >> np.uint64(40)).astype(np.int32), rest
+    return np.tile(line, 2), key, hashes[np.repeat(begin, rest) + place], rest
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +73,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.slice(at, 5000)
             column = batch.column("rest")
             counts = np.diff(column.offsets.to_numpy()).astype(np.int64)
-            parts = column.flatten().to_numpy().astype(np.uint64)
+            parts = column.flatten().to_numpy().view(np.uint64)
             key = batch.column("key").to_numpy().view(np.uint64)
             row = np.repeat(np.arange(len(counts)), counts)
             place = np.arange(len(parts)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -130,12 +130,12 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
             line, key, rest, sizes = line_ends(hashes, starts[chosen], counts[chosen])
             of_row = pa.array(row[chosen[line]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(key)), lists(rest, sizes), batch.column("doc_id").take(of_row),
+                [pa.array(signed(key)), lists(signed(rest), sizes), batch.column("doc_id").take(of_row),
                  batch.column("text_key").take(of_row), pa.array(number[chosen[line]])], names=["key", "rest", *PLACE])
 
     # Variants are many and short-lived: they are made twice from the staged ends rather than stored.
     at = f"doc_id {kind}, text_key long, line long"
-    near = scratch.keep(texts_of(docs, wanted).mapInArrow(spell, f"key long, rest array<int>, {at}")
+    near = scratch.keep(texts_of(docs, wanted).mapInArrow(spell, f"key long, rest array<long>, {at}")
                         .join(met, "key", "left_semi").dropDuplicates(["key", *PLACE]), "near")
     variants = near.mapInArrow(_variants, f"variant long, role int, {at}").select("variant", "role", place.alias("first"))
     of = lambda role: F.min(F.when(F.col("role") == role, F.col("first")))
