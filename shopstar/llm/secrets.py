@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,23 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A candidate needs a sensitive word, then within 40 characters an unbroken string of 16 or more with a digit.
+#: Candidates are all unbroken strings of 16 or more characters that start within 40 characters of a sensitive word.
 SENSITIVE_WORDS = ("password", "passwd", "passphrase", "secret", "token", "apikey", "api_key", "api-key", "api key",
                    "private key", "private_key", "credential", "bearer", "auth", "signature")
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=.-]{0,200}[0-9])[A-Za-z0-9+/_=.-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
 REACH = 40
 CONTEXT_CHARS = 400
 #: Bytes added per character, from which a string counts as random; English identifiers stay under 0.5.
 NOVELTY = 0.6
+#: Letters, each with those that often follow it in words. A compressor can't tell a long word that it never saw from
+#: random letters, but most pairs in words are among these, and few in random letters.
+FOLLOWERS = (
+    "abcdgilmnprstu baeilsu cacehiklortu daeiosu eacdefglmnpqrstvx faefio gaeinr haeio iabcdefglmnoprstvz "
+    "ke ladeilostuy mabeimopu nacdefgiostuv ocdlmnoprstuvw paeiloprt qu racdeimnorstuy sacehiopstu "
+    "taehilorstuy uabceilmnprst vaei wai xp yp ze"
+)
+COMMON_PAIRS = {group[0] + letter for group in FOLLOWERS.split() for letter in group[1:]}
 IDENTIFIERS = (
     "password passwd secret token api_key apikey access_key private_key public_key client_secret credentials "
     "Authorization: Bearer Basic auth signature username user_id session_id request response config default "
@@ -54,6 +63,12 @@ def added_bytes(candidate: str, around: str) -> int:
     return len(squeeze.compress(candidate.encode())) - len(squeeze.compress(b""))
 
 
+def made_of_words(candidate: str) -> bool:
+    """Whether a string has no digits and at least two thirds of its letter pairs are common in words."""
+    pairs = [a + b for a, b in pairwise(candidate.lower()) if a.isalpha() and b.isalpha()]
+    return not re.search("[0-9]", candidate) and 3 * sum(pair in COMMON_PAIRS for pair in pairs) >= 2 * len(pairs)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, added bytes per character) of every secret, by start and then by kind."""
     lower = text.lower()
@@ -63,15 +78,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known, novel = sorted((start, end) for _, start, end in spans), {}
     for word in SENSITIVE.finditer(text) if sensitive else ():
-        if (m := CANDIDATE.search(text, word.end(), word.end() + REACH + 16)) and m.start() <= word.end() + REACH:
-            whole = CANDIDATE.match(text, m.start())
-            if whole and not any(a < whole.end() and whole.start() < b for a, b in known):
-                novel[whole.start()] = ("novel", *whole.span())
+        at, reach = word.end(), word.end() + REACH
+        while (m := CANDIDATE.search(text, at, reach + 16)) and m.start() <= reach:
+            start, at = CANDIDATE.match(text, m.start()).span()
+            if not any(a < at and start < b for a, b in known):
+                novel[start] = ("novel", start, at)
     found = []
     for kind, start, end in [*spans, *novel.values()]:
         around = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
         share = added_bytes(text[start:end], around) / (end - start)
-        if kind != "novel" or share >= NOVELTY:
+        if kind != "novel" or (share >= NOVELTY and not made_of_words(text[start:end])):
             found.append((kind, start, end, share))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
