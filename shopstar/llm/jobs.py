@@ -64,4 +64,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 percent similar."""
-    return near.near_duplicates(table(spark, folder, "documents"), width=4, percent=85).drop("text_key")
+    return near.near_duplicates(table(spark, folder, "documents"), width=4, percent=85).drop("text_key", "root")

@@ -173,13 +173,14 @@ def forest(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: int
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, text_key, n_shingles and component_id for every row of ``docs``.
+    """doc_id, text_key, n_shingles, component_id and root for every row of ``docs``.
 
     Words are runs of characters other than ASCII white space, A-Z in lower case. A document is the set
     of its distinct shingles of ``width`` words, or of all its words as one if it has fewer. Documents
     link when 100 * intersection >= percent * union; component_id is the smallest doc_id that links
     lead to. Null, empty and blank texts have no shingles and are their own component. Rows of equal
-    doc_id are told apart by text_key, a hash of their text.
+    doc_id are told apart by text_key, a hash of their text. Components whose IDs are missing or shared
+    with others are told apart by root, which all documents with shingles have.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -242,7 +243,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     least = grouped.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (grouped.join(least, "root", "left")
             .select("doc_id", "text_key", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "root"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -252,7 +253,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     words are no copies of each other and stay.
     """
     found = near_duplicates(docs, width, percent)
-    kept = (found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("k"))
+    kept = (found.where("n_shingles > 0").groupBy("root").agg(F.min(F.struct("doc_id", "text_key")).alias("k"))
             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key"))
             .unionByName(found.where("n_shingles = 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
                          .distinct()))
