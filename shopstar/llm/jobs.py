@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.llm import leaks, lines, near, pages, quality, repeats, search, secrets, tokens
+from shopstar.llm import leaks, lines, near, pages, quality, repeats, search, secrets, simhash, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -65,3 +65,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 percent similar."""
     return near.near_duplicates(table(spark, folder, "documents"), width=4, percent=85).drop("text_key", "root")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most four bits."""
+    return simhash.near_copies(table(spark, folder, "documents"))
