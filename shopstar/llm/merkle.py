@@ -5,7 +5,8 @@ nodes share a parent, and the parts' roots form a tree of the same kind on top.
 levels at a time, from groups of at most 729 nodes. A row's proof lists the siblings on the way to the
 root. It is found by pointer jumping: every node starts with its own siblings and a pointer to its
 parent. Each self-join then appends what the node at the pointer knows and takes over that node's
-pointer, so distances double and a tree of any size needs few joins.
+pointer, so distances double and a tree of any size needs few joins. Leaves, by far the most nodes, wait
+until their parents know the whole way, and so jump once.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.skew import join_by_key
 from shopstar.operators.positions import with_positions
-from shopstar.session import Scratch, ship_package, staged
+from shopstar.session import Scratch, ship_package
 
 FAN = 3
 LEVELS = 6
 TOP = -1
 BROADCAST_NODES = 50_000
 NODE = "tree long, level int, place long"
+WAY = "array<struct<before:binary,after:binary>>"
 
 
 def leaf_digest(*columns: Column | str) -> Column:
@@ -86,6 +88,11 @@ def _grow(leaves: DataFrame, largest: int, scratch: Scratch) -> tuple[DataFrame,
         layer = above.where("count > 1")
 
 
+def _step(before: Column | str, after: Column | str) -> Column:
+    """Siblings before and after a node, as bytes: half the size of their hex digits."""
+    return F.struct(F.unhex(before).alias("before"), F.unhex(after).alias("after"))
+
+
 def _node(tree: Column | str, level: Column | str, place: Column | str) -> Column:
     return F.struct(*[F.col(c).alias(n) if isinstance(c, str) else c.alias(n)
                       for c, n in ((tree, "tree"), (level, "level"), (place, "place"))])
@@ -103,60 +110,66 @@ def prove(leaves: DataFrame, part: str, order: str, leaf: str = "leaf") -> DataF
     """
     spark = leaves.sparkSession
     ship_package(spark)
-    scratch = Scratch(spark)
+    scratch, work = Scratch(spark), Scratch(spark)  # for what the result reads, and for steps on the way
     leaves = leaves.drop("subroot", "root", "proof")
-    rows = scratch.keep(leaves.select(
+    rows = work.keep(leaves.select(
         F.struct(F.col(part).alias("value")).alias("part"), F.col(order).alias("sort"), F.col(leaf).alias("digest"),
         F.monotonically_increasing_id().alias("tie"), F.struct("*").alias("row")), "leaves")
     placed = with_positions(rows, [F.col(c).asc_nulls_first() for c in ("part.value", "sort", "digest", "tie")])
     parts = placed.groupBy("part").agg(F.min("position").alias("start"), F.count("*").alias("count"))
-    parts = scratch.keep(with_positions(parts, [F.col("start").asc()], "tree"), "parts")
+    parts = work.keep(with_positions(parts, [F.col("start").asc()], "tree"), "parts")
     n_parts, largest = parts.agg(F.count("*"), F.max("count")).first()
     if not n_parts:
         return leaves.selectExpr("*", "'' AS subroot", "'' AS root", "CAST(NULL AS array<struct<before:string,after:string>>) AS proof")
     placed = scratch.keep(join_by_key(placed, parts, "part", "count").select(
         "tree", (F.col("position") - F.col("start")).alias("place"), "count", "digest", "row"), "placed-leaves")
 
-    inner, subroots = _grow(placed.drop("row"), largest, scratch)
-    subroots = scratch.keep(subroots.join(parts.select("tree", "count"), "tree"), "subroots")
+    inner, subroots = _grow(placed.drop("row"), largest, work)
+    subroots = work.keep(subroots.join(parts.select("tree", "count"), "tree"), "subroots")
     upper, top = _grow(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"),
-                                       F.lit(n_parts).alias("count"), F.col("subroot").alias("digest")), n_parts, scratch)
+                                       F.lit(n_parts).alias("count"), F.col("subroot").alias("digest")), n_parts, work)
     height, root = top.select("height", "subroot").first()
     summit = _node(F.lit(TOP).cast("long"), F.lit(height), F.lit(0).cast("long"))
 
     # A part's root is a leaf of the upper tree, so the last pointer within a part leads there.
-    steps = inner.unionByName(upper).select(
-        _node("tree", "level", "place").alias("node"), F.array(F.struct("before", "after")).alias("proof"),
-        F.when((F.col("count") <= FAN) & (F.col("tree") != TOP), _node(F.lit(TOP).cast("long"), F.lit(0), F.col("tree")))
-        .otherwise(_node("tree", F.col("level") + 1, F.floor(F.col("place") / FAN))).alias("up"))
-    alone = placed.where("count = 1").select("tree", "place", "row")
-    nodes = (placed.where("count > 1").select("tree", "place", "row")
-             .join(steps.where("node.level = 0 AND node.tree >= 0")
-                   .select("node.tree", "node.place", "proof", "up"), ["tree", "place"])
-             .select(_node("tree", F.lit(0), "place").alias("node"), "row", "proof", "up")
-             .unionByName(alone.select(_node("tree", F.lit(0), "place").alias("node"), "row",
-                                       F.expr("CAST(array() AS array<struct<before:string,after:string>>)").alias("proof"),
-                                       _node(F.lit(TOP).cast("long"), F.lit(0), F.col("tree")).alias("up")))
-             .unionByName(steps.where("node.level > 0 OR node.tree < 0"), allowMissingColumns=True))
+    parent = F.when((F.col("count") <= FAN) & (F.col("tree") != TOP), _node(F.lit(TOP).cast("long"), F.lit(0), F.col("tree"))).otherwise(
+        _node("tree", F.col("level") + 1, F.floor(F.col("place") / FAN)))
+    nodes = (inner.where("level > 0").unionByName(upper).select(
+        _node("tree", "level", "place").alias("node"), F.array(_step("before", "after")).alias("way"), parent.alias("up"))
+        .unionByName(spark.range(1).select(summit.alias("node"), F.array().cast(WAY).alias("way"), summit.alias("up"))))
+    above = _jump(nodes, summit, work).where("node.level = 1 OR node.tree = -1 AND node.level = 0").select(
+        F.col("node").alias("up"), "way", F.when(F.col("node.tree") == TOP, F.col("node.place")).otherwise(F.col("node.tree")).alias("tree"))
+    above = scratch.keep(join_by_key(above, subroots, "tree", "count").select("up", "way", "subroot"), "parents")
+    work.clear()
+
+    # Leaves come last: each run of them takes over what their parent knows.
+    runs = placed.withColumn("level", F.lit(0)).groupBy(parent.alias("up")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "digest", "count", "row"))).alias("run"))  # at most three
+    hexed = lambda digests: F.lower(F.hex(digests))
+    proof = F.transform(F.when(F.col("leaf.count") == 1, F.col("way")).otherwise(F.concat(F.array(_step(
+        F.array_join(F.slice("run.digest", F.lit(1), F.col("at")), ""),
+        F.array_join(F.slice("run.digest", F.col("at") + 2, F.lit(FAN)), ""))), "way")),
+        lambda step: F.struct(hexed(step["before"]).alias("before"), hexed(step["after"]).alias("after")))
+    return runs.join(above, "up").select("run", "way", "subroot", F.posexplode("run").alias("at", "leaf")).select(
+        "leaf.row.*", "subroot", F.lit(root).alias("root"), proof.alias("proof"))
+
+
+def _jump(nodes: DataFrame, summit: Column, scratch: Scratch) -> DataFrame:
+    """``nodes`` whose ``way`` leads to the summit: those next to the leaves, and all of the upper tree."""
     distance = 1
     while True:
         nodes = scratch.keep(nodes, "jumps")
         waiting = F.col("up") != summit
-        if nodes.where(F.col("row").isNotNull() & waiting).isEmpty():
-            break
-        ahead = nodes.where(F.col("row").isNull()).select(F.col("node").alias("up"), F.col("proof").alias("more"), F.col("up").alias("next"))
-        if ahead.count() <= BROADCAST_NODES // distance:  # proofs grow with the distance
+        if nodes.where(waiting).isEmpty():
+            return nodes
+        ahead = nodes.select(F.col("node").alias("up"), F.col("way").alias("more"), F.col("up").alias("next"))
+        if ahead.count() <= BROADCAST_NODES // distance:  # ways grow with the distance
             ahead = F.broadcast(ahead)
         distance *= 2
         # Within a part, only nodes at whole multiples of the new distance are pointed to again.
-        asked = nodes.where((F.col("node.tree") == TOP) | (F.col("node.level") % distance == 0))
+        asked = nodes.where((F.col("node.tree") == TOP) | ((F.col("node.level") - 1) % distance == 0))
         nodes = asked.where(~waiting).unionByName(
-            asked.where(waiting).join(ahead, "up")
-            .select("node", "row", F.concat("proof", "more").alias("proof"), F.col("next").alias("up")))
-    proofs = nodes.where(F.col("row").isNotNull()).select(F.col("node.tree").alias("tree"), "row", "proof")
-    result = staged(join_by_key(proofs, subroots, "tree", "count").select("row.*", "subroot", F.lit(root).alias("root"), "proof"), "proofs")
-    scratch.clear()
-    return result
+            asked.where(waiting).join(ahead, "up").select("node", F.concat("way", "more").alias("way"), F.col("next").alias("up")))
 
 
 def check_copies(docs: DataFrame, received: str = "received_text") -> DataFrame:
