@@ -33,6 +33,21 @@ def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def flag_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str,
+               descending: bool = False, shares: int = 32) -> DataFrame:
+    """Add ``name``: true for exactly one row per key, the first in ``order`` (the last if ``descending``), else false.
+
+    Unlike ``keep_first`` this keeps all rows, so a key that many of them share can't shrink before the shuffle. Its
+    rows are therefore dealt to several tasks, and only each task's first row takes part in a second comparison.
+    """
+    order = _order(order, descending)
+    dealt = df.withColumn("_share", F.pmod(F.monotonically_increasing_id(), F.lit(shares)).cast("int"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy(*order))
+    dealt = dealt.withColumn("_share", F.when(local == 1, F.lit(-1)).otherwise(F.col("_share")))
+    among = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy(*order))
+    return dealt.withColumn(name, (F.col("_share") == -1) & (among == 1)).drop("_share")
+
+
 def dedupe_cascade(df: DataFrame, key_sets: Sequence[Sequence[str]], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row per key set, one key set after another among the survivors."""
     for keys in key_sets:

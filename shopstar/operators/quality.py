@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,17 +81,11 @@ def check_domain(df: DataFrame, table_name: str, max_lengths: Mapping[str, int],
 def check_foreign_keys(fact: DataFrame, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Fact keys missing from their dimension: (key_name, value, fact_rows); null keys pass.
 
-    Each key is counted per distinct value first, so the anti join sees one row per value.
+    All keys are counted in one pass over the fact, so the anti join sees one row per key and value.
     """
-    parts = []
-    for key, dim, dim_key in references:
-        values = fact.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_value")).agg(
-            F.count(F.lit(1)).alias("fact_rows"))
-        known = dim.select(F.col(dim_key).alias("_known")).where(F.col("_known").isNotNull())
-        missing = values.join(known, values["_value"] == known["_known"], "left_anti")
-        parts.append(missing.select(F.lit(key).alias("key_name"), F.col("_value").cast("string").alias("value"),
-                                    F.col("fact_rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = F.array(*[F.struct(F.lit(key).alias("key_name"), F.col(key).cast("string").alias("value")) for key, _, _ in references])
+    values = (fact.select(F.inline(keys)).where(F.col("value").isNotNull()).groupBy("key_name", "value")
+              .agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows")))
+    known = reduce(DataFrame.unionByName, [
+        dim.select(F.lit(key).alias("key_name"), F.col(dim_key).cast("string").alias("value")) for key, dim, dim_key in references])
+    return values.join(known, ["key_name", "value"], "left_anti")

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.ids import LINE_PRODUCT_PATTERN, campaign_id
 from shopstar.functions.numbers import percentage
+from shopstar.functions.text import strip
 from shopstar.operators import joins
 from shopstar.operators.positions import ntile_column, with_positions
+from shopstar.plans.cleaning import MISSING_JOB_LEVEL
 from shopstar.plans.warehouse import DEFAULT_AS_OF, UNKNOWN_MERCHANT, UNKNOWN_STAFF, Warehouse
 
 
@@ -224,3 +226,66 @@ def staff_workload_by_month(wh: Warehouse) -> DataFrame:
             .groupBy(F.coalesce("staff_id", F.lit(UNKNOWN_STAFF)).alias("staff_id"),
                      F.year("month").alias("year"), F.month("month").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).alias("units")))
+
+
+TIME_LEVELS = [(), ("year",), ("year", "quarter"), ("year", "quarter", "month")]
+UNKNOWN_COUNTRY = "Unknown"
+
+
+def sales_rollup(wh: Warehouse) -> DataFrame:
+    """Lines, orders and units of the dated fact at all levels of time, product type and merchant country.
+
+    There is one row per group of each of the sixteen levels, with nulls in the columns that a level sums over. The fact
+    is dealt by order. Everything of an order is then in one place, where each level counts it once per group,
+    and only sums for groups are shuffled again.
+    """
+    types = wh.products.select("product_id", "product_type")
+    countries = wh.merchant_dimension.groupBy("merchant_id").agg(F.min("merchant_country").alias("merchant_country"))
+    rows = (_dated_fact(wh).join(types, "product_id").join(countries, "merchant_id", "left")
+            .select("order_id", F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), F.month("date_id").alias("month"),
+                    "product_type", F.coalesce("merchant_country", F.lit(UNKNOWN_COUNTRY)).alias("merchant_country"), "quantity"))
+    columns = ["year", "quarter", "month", "product_type", "merchant_country"]
+    per_order = rows.repartition("order_id").groupBy("order_id", *columns).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    levels = [{*time, *product, *country} for time in TIME_LEVELS for product in ((), ("product_type",))
+              for country in ((), ("merchant_country",))]
+    groups = F.array(*[F.struct(F.lit(i).alias("level"), *[
+        (F.col(c) if c in level else F.lit(None)).cast("string" if c in columns[3:] else "int").alias(c) for c in columns])
+        for i, level in enumerate(levels)])
+    grouped = per_order.select("order_id", "lines", "units", F.inline(groups))
+    counted = grouped.groupBy("order_id", "level", *columns).agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+    return counted.groupBy("level", *columns).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units")).drop("level")
+
+
+def _segment(column: str) -> Column:
+    """A buyer attribute without regard to case; empty text and the marker for a missing value are null."""
+    value = F.upper(strip(F.col(column)))
+    return F.when(~value.isin("", MISSING_JOB_LEVEL), value)
+
+
+def customer_segment_sales(wh: Warehouse) -> DataFrame:
+    """Buyers, orders, units, revenue and its share for every value of six buyer attributes.
+
+    A priced line of a known product counts for every user that its order names. Sales are summed per order
+    and user first; each such row then counts once for all six attributes, in the place where its order is.
+    """
+    attributes = ["country", "gender", "user_type", "job_title", "job_level", "issuing_bank"]
+    sold = joins.keep_known_bounded(wh.order_lines.where(F.col("price").isNotNull()), wh.products, "product_id", LINE_PRODUCT_PATTERN)
+    orders = sold.groupBy("order_id").agg(F.sum("quantity").alias("units"), line_value().alias("revenue"))
+    sales = orders.join(wh.orders.select("order_id", "user_id").distinct(), "order_id")
+    people = wh.user_profiles.select("user_id", "country", "gender", "user_type")
+    for more in (wh.user_jobs.select("user_id", "job_title", "job_level"), wh.user_cards.select("user_id", "issuing_bank")):
+        people = people.join(more, "user_id", "full")
+    segments = F.array(*[F.struct(F.lit(a).alias("attribute"), _segment(a).alias("segment")) for a in attributes])
+    unpivoted = sales.join(people, "user_id", "left").select("order_id", "user_id", "units", "revenue", F.inline(segments))
+    per_order = unpivoted.repartition("order_id").groupBy("order_id", "attribute", "segment").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    totals = per_order.groupBy("attribute", "segment").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    buyers = (sales.select("user_id").distinct().join(people, "user_id", "left").select("user_id", F.inline(segments))
+              .groupBy(F.col("attribute").alias("_attribute"), F.col("segment").alias("_segment")).agg(F.count(F.lit(1)).alias("buyers")))
+    all_revenue = F.sum("revenue").over(Window.partitionBy("attribute"))  # over one row per segment
+    return totals.join(buyers, (F.col("attribute") == F.col("_attribute")) & F.col("segment").eqNullSafe(F.col("_segment"))).select(
+        "attribute", "segment", "buyers", "orders", "units", "revenue",
+        F.when(all_revenue != 0, F.col("revenue") / all_revenue).alias("revenue_share"))

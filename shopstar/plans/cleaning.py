@@ -287,12 +287,18 @@ def standardized_line_items(zipped: DataFrame) -> DataFrame:
                          fn.two_decimals_text(F.col("_price_value")).alias("price"), "quantity")
 
 
-def clean_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
+def clean_line_items(products: DataFrame, prices: DataFrame, by_order: bool = False) -> DataFrame:
     """Zip each file pair by row position, clean IDs, names, quantities and prices, keep valid
-    product IDs and collapse equal rows within each pair."""
+    product IDs and collapse equal rows within each pair.
+
+    ``by_order`` leaves out lines without an order and deals the others by order before the collapse, so that joins
+    on the order need no further shuffle of the lines.
+    """
     lines = standardized_line_items(zipped_line_items(products, prices))
-    valid = frames.keep_matching(lines, "product_id", LINE_PRODUCT_PATTERN)
-    return valid.select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
+    valid = frames.keep_matching(lines, "product_id", LINE_PRODUCT_PATTERN).select(*LINE_COLUMNS)
+    if by_order:
+        valid = valid.where(F.col("order_id").isNotNull()).repartition("order_id")
+    return valid.dropDuplicates(LINE_COLUMNS)
 
 
 # DuckDB SQL over the raw tables stating what some cleaners return.

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.plans import analytics, cleaning, identity, refresh, reports
+from shopstar.plans import analytics, cleaning, identity, incremental, quarantine, refresh, reports
 from shopstar.plans.loads import WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
-from shopstar.sinks.warehouse import database_for
+from shopstar.sinks.warehouse import database_for, load
 from shopstar.sources.html import html_table_cells
 from shopstar.sources.tables import RawExports
 
@@ -107,9 +107,15 @@ load_staff_dimension = _load("staff_dimension")
 load_user_dimension = _load("user_dimension")
 load_order_dimension = _load("order_dimension")
 load_date_dimension = _load("date_dimension")
+load_order_value_fact = _load("order_value_fact")
 load_product_sale_fact = _load("product_sale_fact")
 
 
+def incremental_fact_load(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load every order export that isn't in the fact yet; one row per load with its rows, units and keys."""
+    return incremental.load_fact(warehouse(spark, raw_dir), out_dir or scratch_path(spark, "incremental"))
+
+
 # ---- analytics ------------------------------------------------------------------------------
 
 def units_by_type_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -164,6 +170,14 @@ def staff_workload_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.staff_workload_by_month(warehouse(spark, raw_dir))
 
 
+def sales_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.sales_rollup(warehouse(spark, raw_dir))
+
+
+def customer_segment_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.customer_segment_sales(warehouse(spark, raw_dir))
+
+
 # ---- reports ----------------------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -226,6 +240,13 @@ def line_pair_alignment(spark: SparkSession, raw_dir: str) -> DataFrame:
     return reports.line_pair_alignment(RawExports(spark, raw_dir))
 
 
+def rejected_raw_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw rows that the cleaners drop to a quarantine table, with the reason, and return it."""
+    target = _target(spark, out_dir)
+    return load(quarantine.rejected_raw_rows(RawExports(spark, raw_dir)), spark, target.database, "rejected_raw_rows",
+                quarantine.SCHEMA, location=target.location)
+
+
 def user_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = warehouse(spark, raw_dir)
     return identity.user_identity_clusters(wh.user_profiles, wh.user_cards)

@@ -15,7 +15,7 @@ from shopstar.sinks.warehouse import load
 
 # Tables whose load also writes a CSV backup.
 BACKED_UP = {"campaign_dimension", "merchant_dimension", "order_dimension", "date_dimension",
-             "product_sale_fact"}
+             "order_value_fact", "product_sale_fact"}
 
 LOAD_ORDER = ["product_dimension", "campaign_dimension", "merchant_dimension", "staff_dimension",
               "user_dimension", "order_dimension", "date_dimension", "product_sale_fact"]
@@ -36,7 +36,7 @@ class WarehouseTarget:
         return None
 
 
-def load_table(spark: SparkSession, wh: Warehouse, table: str, target: WarehouseTarget) -> DataFrame:
-    """Build ``table`` from the warehouse plans and load it into ``target``."""
+def load_table(spark: SparkSession, wh: Warehouse, table: str, target: WarehouseTarget, label: str = "") -> DataFrame:
+    """Build ``table`` from the warehouse plans and load it into ``target``; ``label`` names the state of its inputs."""
     return load(wh.table(table), spark, target.database, table, TABLE_SCHEMAS[table], mode=target.mode,
-                backup_path=target.backup_path(table), location=target.location)
+                backup_path=target.backup_path(table), location=target.location, label=label)

@@ -1,10 +1,11 @@
 """The warehouse refresh: every cleaner, then every load, as one restartable job.
 
-Each step writes its output with a ``_SUCCESS`` marker under the job's folder, kept apart for
-each state of the raw exports. A rerun over unchanged exports skips finished steps and reads
-their output back, so a job stopped by a lost driver resumes at the first unfinished step; after
-new exports every step runs again. Loads read the written cleaned
-tables, which also cuts the lineage of the fact's plan.
+Each cleaner writes its output with a ``_SUCCESS`` marker under the job's folder, kept apart for
+each state of the raw exports, and each loaded table is labelled with the state that it holds. A
+rerun over unchanged exports skips finished steps and reads their output back, so a job stopped
+by a lost driver resumes at the first unfinished step; after a change of exports, back to an
+earlier state too, every table that holds another state is loaded again. Loads read the written
+cleaned tables, which also cuts the lineage of the fact's plan.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from shopstar.plans import cleaning
 from shopstar.plans.loads import LOAD_ORDER, WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
-from shopstar.sinks.warehouse import database_for
+from shopstar.sinks.versions import VersionedTable
+from shopstar.sinks.warehouse import database_for, loaded_state
 from shopstar.sources.tables import RAW_TABLES, RawExports
 from shopstar.streaming.sources import exists
 
@@ -75,12 +77,10 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     database = database_for(root)
     target = WarehouseTarget(database=database, location=f"{root}/tables", backup_folder=f"{root}/backups")
     for table in LOAD_ORDER:
-        marker = f"{root}/loaded/{run}/{table}"
-        status = "skipped" if exists(spark, f"{marker}/_SUCCESS") else "done"
+        status = "skipped" if loaded_state(spark, table, target.location) == run else "done"
         if status == "done":
-            load_table(spark, wh, table, target)
-            spark.createDataFrame([(table,)], "table_name string").write.mode("overwrite").parquet(marker)
-        statuses.append(("load", table, f"{root}/tables/{table}", status))
+            load_table(spark, wh, table, target, run)
+        statuses.append(("load", table, VersionedTable(spark, f"{root}/tables/{table}").current().path, status))
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(step).alias("step"), F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
         F.lit(status).alias("status")) for step, name, path, status in statuses]

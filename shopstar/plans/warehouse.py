@@ -16,6 +16,7 @@ measured sizes, with skewed partitions split (one merchant serves about 8% of or
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -62,6 +63,9 @@ TABLE_SCHEMAS = {
     "date_dimension": "date_id date, date_year int, date_quarter int, date_month int, date_month_name string, "
                       "date_day_in_month int, date_day_name string, date_is_weekend boolean, "
                       "date_is_holiday boolean, date_holiday_name string",
+    "order_value_fact": "order_id string, user_id string, order_date date, lines bigint, units bigint, "
+                        "unpriced_lines bigint, gross_value double, discount_rate double, discount_value double, "
+                        "net_value double",
     "product_sale_fact": "product_sale_id bigint, order_id string, product_id string, user_id string, "
                          "date_id date, campaign_id string, merchant_id string, staff_id string, quantity int",
 }
@@ -138,24 +142,47 @@ def date_dimension(orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
 
 
 def fact_lines(lines: DataFrame, products: DataFrame, orders: DataFrame, campaign_orders: DataFrame,
-               assignments: DataFrame, merchants: DataFrame, staff: DataFrame) -> DataFrame:
-    """The fact rows without their surrogate key."""
+               assignments: DataFrame, merchants: DataFrame, staff: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The fact rows without their surrogate key; ``keep`` names columns of ``orders`` that go along."""
     known_lines = joins.keep_known_bounded(lines, products, "product_id", LINE_PRODUCT_PATTERN)
     known_assignments = joins.keep_known(joins.keep_known(assignments, merchants, "merchant_id"),
                                          staff, "staff_id")
     with_orders = known_lines.select("order_id", "product_id", "quantity").join(
-        orders.select("order_id", "user_id", F.col("transaction_date").alias("date_id")), "order_id", "inner")
+        orders.select("order_id", "user_id", F.col("transaction_date").alias("date_id"), *keep), "order_id", "inner")
     campaigns = campaign_orders.select("order_id", F.col("transaction_date").alias("_campaign_date"),
                                        F.col("campaign_id").alias("_campaign_id"))
     with_campaign = with_orders.join(campaigns, "order_id", "left").select(
-        "order_id", "product_id", "user_id", "date_id", "quantity",
+        "order_id", "product_id", "user_id", "date_id", "quantity", *keep,
         F.when(F.col("date_id").eqNullSafe(F.col("_campaign_date")), F.col("_campaign_id")).alias("campaign_id"))
     with_parties = with_campaign.join(known_assignments.select("order_id", "merchant_id", "staff_id"),
                                       "order_id", "left")
     filled = frames.fill_defaults(with_parties, {"campaign_id": UNKNOWN_CAMPAIGN,
                                                  "merchant_id": UNKNOWN_MERCHANT,
                                                  "staff_id": UNKNOWN_STAFF})
-    return filled.select(*FACT_COLUMNS)
+    return filled.select(*keep, *FACT_COLUMNS)
+
+
+def order_value_fact(orders: DataFrame, lines: DataFrame, products: DataFrame, campaign_orders: DataFrame,
+                     campaign_list: DataFrame) -> DataFrame:
+    """One row per order with what was bought, its value and the discount that a campaign granted.
+
+    Buyer and date come from the order's earliest header. Lines without a price count as lines and units but not as
+    value. The rate is that of the campaign's first listing, 0 without an availed discount.
+    """
+    first = orders.groupBy("order_id").agg(F.min(F.struct(
+        F.col("transaction_date").isNull().alias("undated"), "transaction_date", "user_id")).alias("first"))
+    value = F.col("price").try_cast("double") * F.col("quantity")
+    known = joins.keep_known_bounded(lines, products, "product_id", LINE_PRODUCT_PATTERN).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
+        F.sum(value).alias("gross_value"))
+    rates = campaign_list.groupBy("campaign_id").agg(F.min_by("discount", cleaning.ORDINAL).alias("discount_rate"))
+    granted = campaign_orders.where("availed").join(rates, "campaign_id").select("order_id", "discount_rate")
+    filled = frames.fill_defaults(first.join(known, "order_id", "left").join(granted, "order_id", "left"), {
+        "lines": 0, "units": 0, "unpriced_lines": 0, "gross_value": 0.0, "discount_rate": 0.0})
+    discount = F.col("gross_value") * F.col("discount_rate")
+    return filled.select("order_id", F.col("first.user_id").alias("user_id"), F.col("first.transaction_date").alias("order_date"),
+                         "lines", "units", "unpriced_lines", "gross_value", "discount_rate", discount.alias("discount_value"),
+                         (F.col("gross_value") - discount).alias("net_value"))
 
 
 def with_surrogate_key(fact: DataFrame, start: int = 1, name: str = "product_sale_id") -> DataFrame:
@@ -231,6 +258,13 @@ class Warehouse:
     def line_items(self) -> DataFrame:
         return cleaning.clean_line_items(self.raw.line_products, self.raw.line_prices)
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        """The line items that name an order, dealt by order for the joins of the fact."""
+        if "line_items" in self.__dict__:
+            return self.line_items
+        return cleaning.clean_line_items(self.raw.line_products, self.raw.line_prices, by_order=True)
+
     # dimensions and fact
     @cached_property
     def product_dimension(self) -> DataFrame:
@@ -262,9 +296,16 @@ class Warehouse:
 
     @cached_property
     def fact_lines(self) -> DataFrame:
-        return fact_lines(self.line_items, self.products, self.orders, self.campaign_orders,
+        return fact_lines(self.order_lines, self.products, self.orders, self.campaign_orders,
                           self.assignments, self.merchant_keys, self.staff_keys)
 
+    @cached_property
+    def order_value_fact(self) -> DataFrame:
+        listed = self.raw.campaign_list.groupBy("campaign_name").agg(F.min(cleaning.ORDINAL).alias(cleaning.ORDINAL))
+        rates = self.raw.campaign_list.join(listed.select(cleaning.ORDINAL), cleaning.ORDINAL, "left_semi").select(
+            cleaning.ORDINAL, fn.campaign_id(F.col("campaign_id")).alias("campaign_id"), fn.percentage(F.col("discount")).alias("discount"))
+        return order_value_fact(self.orders, self.order_lines, self.products, self.campaign_orders, rates)
+
     @cached_property
     def product_sale_fact(self) -> DataFrame:
         return with_surrogate_key(self.fact_lines)
