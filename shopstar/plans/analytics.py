@@ -2,8 +2,7 @@
 merchants, calendar effects, customer scores, cohorts and product pairs.
 
 All of them aggregate with partial (map-side) aggregation first. Rankings per month use
-``row_number`` windows that Spark cuts down with a group limit before the shuffle; global
-quintiles use distributed dense positions instead of a single-partition window.
+``row_number`` windows that Spark cuts down with a group limit before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from shopstar.functions.ids import LINE_PRODUCT_PATTERN, campaign_id
 from shopstar.functions.numbers import percentage
 from shopstar.functions.text import strip
 from shopstar.operators import joins
-from shopstar.operators.positions import ntile_column, with_positions
 from shopstar.plans.cleaning import MISSING_JOB_LEVEL
 from shopstar.plans.warehouse import DEFAULT_AS_OF, UNKNOWN_MERCHANT, UNKNOWN_STAFF, Warehouse
 
@@ -114,18 +112,18 @@ def holiday_weekend_units(wh: Warehouse) -> DataFrame:
 
 
 def customer_rfm(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Recency, frequency and volume per buying user with 1-5 quintile scores (5 best)."""
+    """Recency, frequency and volume per buying user with 1-5 quintile scores (5 best).
+
+    The cleaners let through user IDs of five digits only. So there are at most 100,000 users, whatever the number of
+    orders, and one task can rank them.
+    """
     users = _dated_fact(wh).groupBy("user_id").agg(
         F.max("date_id").alias("last_order"), F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"))
-    users = users.withColumn("recency_days", F.datediff(F.lit(as_of), F.col("last_order")).cast("int"))
-    scored = users
-    for score, metric in (("r_score", "last_order"), ("f_score", "orders"), ("m_score", "units")):
-        positioned = with_positions(scored, [F.col(metric).asc(), F.col("user_id").asc()], name="_pos",
-                                    total_name="_n")
-        scored = positioned.withColumn(score, ntile_column(F.col("_pos"), F.col("_n"), 5)).drop("_pos", "_n")
-    return scored.select("user_id", "last_order", "recency_days", "orders", "units", "r_score", "f_score",
-                         "m_score")
+    score = lambda metric: F.ntile(5).over(Window.orderBy(metric, "user_id"))
+    return users.select("user_id", "last_order", F.datediff(F.lit(as_of), F.col("last_order")).cast("int").alias("recency_days"),
+                        "orders", "units", score("last_order").alias("r_score"), score("orders").alias("f_score"),
+                        score("units").alias("m_score"))
 
 
 def monthly_cohort_retention(wh: Warehouse) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.plans import analytics, cleaning, identity, incremental, quarantine, refresh, reports
+from shopstar.plans.departments import run_cleaning
 from shopstar.plans.loads import WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from shopstar.session import scratch_path
+from shopstar.sinks.files import write_csv
 from shopstar.sinks.warehouse import database_for, load
-from shopstar.sources.html import html_table_cells
+from shopstar.sources.html import html_table_cells, pages_without_table
 from shopstar.sources.tables import RawExports
 
 
@@ -28,61 +30,39 @@ def warehouse(spark: SparkSession, raw_dir: str, as_of: dt.date = DEFAULT_AS_OF)
 def _target(spark: SparkSession, out_dir: str | None) -> WarehouseTarget:
     root = out_dir or scratch_path(spark, "warehouse")
     database = database_for(root)
-    return WarehouseTarget(database=database, location=f"{root}/tables", backup_folder=f"{root}/backups")
+    return WarehouseTarget(database=database, location=f"{root}/tables", backup_folder=f"{root}/backups",
+                           report_folder=f"{root}/reports")
 
 
 # ---- cleaners -------------------------------------------------------------------------------
 
-def clean_campaigns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).campaigns
-
-
-def clean_campaign_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).campaign_orders
-
-
-def clean_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).products
-
-
-def clean_user_cards(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).user_cards
-
-
-def clean_user_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).user_profiles
-
-
-def clean_user_jobs(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).user_jobs
-
-
-def clean_assignments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).assignments
-
-
-def clean_merchants(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).merchants
-
-
-def clean_staff(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).staff
-
-
-def clean_delays(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).delays
-
-
-def clean_order_headers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).orders
-
-
-def clean_line_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return warehouse(spark, raw_dir).line_items
+def _clean(name: str):
+    def run(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+        return run_cleaning(warehouse(spark, raw_dir), name, out_dir or scratch_path(spark, "cleaning"))
+    run.__name__ = run.__qualname__ = f"clean_{name}"
+    run.__doc__ = f"Clean {name.replace('_', ' ')}, write them with their department's reports and return them."
+    return run
 
 
-def html_table_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return html_table_cells(RawExports(spark, raw_dir).html_exports)
+clean_campaigns = _clean("campaigns")
+clean_campaign_orders = _clean("campaign_orders")
+clean_products = _clean("products")
+clean_user_cards = _clean("user_cards")
+clean_user_profiles = _clean("user_profiles")
+clean_user_jobs = _clean("user_jobs")
+clean_assignments = _clean("assignments")
+clean_merchants = _clean("merchants")
+clean_staff = _clean("staff")
+clean_delays = _clean("delays")
+clean_order_headers = _clean("orders")
+clean_line_items = _clean("line_items")
+
+
+def html_table_rows(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cells of every page's table; pages without one are listed in a report."""
+    pages = RawExports(spark, raw_dir).html_exports
+    write_csv(pages_without_table(pages), f"{out_dir or scratch_path(spark, 'html')}/reports/pages_without_table")
+    return html_table_cells(pages)
 
 
 def country_standardization(spark: SparkSession, raw_dir: str) -> DataFrame:

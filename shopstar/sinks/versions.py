@@ -52,11 +52,14 @@ class VersionedTable:
         version = self.current()
         return self.spark.read.parquet(version.path) if version else None
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows``, which may come from the table itself, its only rows and return them as stored."""
+    def replace(self, rows: DataFrame, label: str = "", parts: str | None = None) -> DataFrame:
+        """Make ``rows``, which may come from the table itself, its only rows and return them as stored.
+
+        ``parts`` names a column whose values each get a folder of their own.
+        """
         number = max((version.number for version, _ in self._listed()), default=0) + 1
         path = f"{self.folder}/version-{number:09d}" + (f"-{label}" if label else "")
         if not self.NAME.fullmatch(path.rsplit("/", 1)[1]):
             raise ValueError(f"a label takes letters, digits, dots, dashes and underscores, not {label!r}")
-        rows.write.parquet(path)
+        (rows.write.partitionBy(parts) if parts else rows.write).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
