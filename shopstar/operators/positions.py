@@ -20,12 +20,10 @@ from shopstar.session import checkpoint_root
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0,
-                   total_name: str | None = None) -> DataFrame:
+def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position", start: int = 0) -> DataFrame:
     """Add ``name``: ``start`` plus the zero-based position of the row in ``order``.
 
     Equal rows under ``order`` get distinct positions in an unspecified order.
-    ``total_name``, if given, adds the row count of the whole frame.
     """
     checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
@@ -35,22 +33,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], name: str = "position
     # One row per partition: this window is bounded by the partition count, not the data.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
-    if total_name:
-        offsets = offsets.withColumn(total_name, F.sum("_rows").over(Window.partitionBy()))
     offsets = offsets.drop("_rows")
     joined = ordered.join(F.broadcast(offsets), part == F.col("_part"), "inner")
     position = F.lit(start) + F.col("_offset") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     return joined.withColumn(name, position.cast("bigint")).drop("_mid", "_part", "_offset")
-
-
-def ntile_column(position: Column, total: Column, buckets: int) -> Column:
-    """NTILE bucket (1..buckets) of a zero-based position among ``total`` rows.
-
-    Bucket sizes differ by at most one and the larger buckets come first.
-    """
-    small = F.floor(total / buckets)
-    extra = total % buckets
-    boundary = extra * (small + 1)
-    first = F.floor(position / (small + 1)) + 1
-    later = extra + F.floor((position - boundary) / F.greatest(small, F.lit(1))) + 1
-    return F.when(position < boundary, first).otherwise(later).cast("int")

@@ -287,3 +287,71 @@ def customer_segment_sales(wh: Warehouse) -> DataFrame:
     return totals.join(buyers, (F.col("attribute") == F.col("_attribute")) & F.col("segment").eqNullSafe(F.col("_segment"))).select(
         "attribute", "segment", "buyers", "orders", "units", "revenue",
         F.when(all_revenue != 0, F.col("revenue") / all_revenue).alias("revenue_share"))
+
+
+def _known_lines(wh: Warehouse) -> DataFrame:
+    return joins.keep_known_bounded(wh.order_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
+
+
+def overcounted_orders(wh: Warehouse) -> DataFrame:
+    """Orders whose lines the fact holds more than once, with the repeated headers and assignments that cause it.
+
+    The fact has every line once per header row and known assignment of its order, so its rows follow from these
+    counts and needn't be built.
+    """
+    lines = _known_lines(wh).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("line_units"))
+    headers = wh.orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("header_rows"))
+    assigned = joins.keep_known(joins.keep_known(wh.assignments, wh.merchant_keys, "merchant_id"), wh.staff_keys, "staff_id")
+    assignments = assigned.groupBy("order_id").agg(F.count(F.lit(1)).alias("assignment_rows"))
+    times = F.col("header_rows") * F.greatest("assignment_rows", F.lit(1))
+    return (lines.join(headers, "order_id").join(assignments, "order_id", "left").fillna(0, ["assignment_rows"]).where(times > 1)
+            .select("order_id", "lines", (F.col("lines") * times).alias("fact_rows"), "header_rows", "assignment_rows", "line_units",
+                    (F.col("line_units") * times).alias("fact_units")))
+
+
+def customer_360(wh: Warehouse) -> DataFrame:
+    """One row per customer: person, orders, units, revenue, favourite product type, discounts and late deliveries.
+
+    An order placed under two user IDs counts for both.
+    """
+    own = wh.orders.groupBy("user_id", "order_id").agg(F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
+    availed = wh.campaign_orders.where("availed").select("order_id", F.lit(True).alias("discounted"))
+    late = wh.delays.where("delay_in_days > 0").select("order_id", F.lit(True).alias("late")).distinct()
+    placed = own.join(availed, "order_id", "left").join(late, "order_id", "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("first").alias("first_order"), F.max("last").alias("last_order"),
+        F.count("discounted").alias("discounted_orders"), F.count("late").alias("late_orders"))
+    sold = (_known_lines(wh).join(wh.products.select("product_id", "product_type"), "product_id")
+            .groupBy("order_id", "product_type").agg(F.sum("quantity").alias("units"), line_value().alias("revenue")))
+    bought = (own.join(sold, "order_id").groupBy("user_id", "product_type").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+              .groupBy("user_id").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                                      F.min(F.struct(-F.col("units"), "product_type"))["product_type"].alias("favourite_type")))
+    people = wh.user_profiles.select("user_id", "name", "country", "user_type").join(
+        wh.user_cards.select("user_id", F.col("name").alias("card_name")), "user_id", "full").join(
+        wh.user_jobs.select("user_id", F.col("name").alias("job_name"), "job_title"), "user_id", "full")
+    customers = people.join(placed, "user_id", "full").join(bought, "user_id", "left").where(F.col("user_id").isNotNull())
+    return customers.fillna(0, ["orders", "units", "revenue", "discounted_orders", "late_orders"]).select(
+        "user_id", F.coalesce("name", "card_name", "job_name").alias("user_name"), "country", "user_type", "job_title", "orders",
+        "first_order", "last_order", "units", "revenue", "favourite_type", "discounted_orders", "late_orders")
+
+
+ALERT_DAYS = 28
+
+
+def sales_alerts(wh: Warehouse, sigmas: float = 3.0) -> DataFrame:
+    """Days on which a product type's units lie far outside those of the four weeks before.
+
+    Sums per type and day are small whatever the number of lines; days without sales count as zero.
+    """
+    daily = (_dated_fact(wh).join(wh.products.select("product_id", "product_type"), "product_id")
+             .groupBy("product_type", F.col("date_id").alias("day")).agg(F.sum("quantity").alias("units")))
+    over_all = Window.partitionBy()  # over one row per type
+    spans = daily.groupBy("product_type").agg(F.min("day").alias("first"), F.max("day").alias("last")).select(
+        "product_type", F.min("first").over(over_all).alias("first"), F.max("last").over(over_all).alias("last"))
+    days = spans.select("product_type", "first", F.explode(F.sequence("first", "last")).alias("day"))
+    before = Window.partitionBy("product_type").orderBy("day").rowsBetween(-ALERT_DAYS, -1)
+    filled = days.join(daily, ["product_type", "day"], "left").fillna(0, ["units"]).select(
+        "product_type", "day", "units", F.avg("units").over(before).alias("expected"), F.stddev_samp("units").over(before).alias("spread"),
+        (F.datediff("day", "first") >= ALERT_DAYS).alias("judged"))
+    deviation = (F.col("units") - F.col("expected")) / F.col("spread")
+    return filled.where("judged AND spread > 0").where(F.abs(F.col("units") - F.col("expected")) > sigmas * F.col("spread")).select(
+        "product_type", "day", "units", "expected", "spread", deviation.alias("deviation"))

@@ -76,9 +76,9 @@ def campaign_order_reports(raw: DataFrame) -> dict[str, DataFrame]:
 
 # ---- business -----------------------------------------------------------------------------
 
-def catalog_listings(raw: DataFrame) -> DataFrame:
-    """The last listing per cleaned product ID with upper-case mapped types, before any exclusion."""
-    cleaned = raw.select(
+def standard_listings(raw: DataFrame) -> DataFrame:
+    """Every listing with its standard product ID, upper-case name and mapped upper-case type, in file order."""
+    return raw.select(
         F.col(ORDINAL),
         fn.catalog_product_id(F.col("product_id")).alias("product_id"),
         fn.product_name(F.col("product_name")).alias("product_name"),
@@ -86,20 +86,28 @@ def catalog_listings(raw: DataFrame) -> DataFrame:
                          PRODUCT_TYPE_MERGED)).alias("product_type"),
         F.col("price"),
     )
-    return dedupe.keep_last(cleaned, ["product_id"], [ORDINAL]).drop(ORDINAL)
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Standard IDs, upper-case names, mapped types, last listing per product, OTHERS removed,
-    prices rounded to cents."""
-    kept = frames.exclude(catalog_listings(raw), "product_type", EXCLUDED_PRODUCT_TYPES)
-    return kept.select(
-        "product_id", "product_name",
+def catalog_listings(raw: DataFrame) -> DataFrame:
+    """The last listing per cleaned product ID with upper-case mapped types, before any exclusion."""
+    return dedupe.keep_last(standard_listings(raw), ["product_id"], [ORDINAL]).drop(ORDINAL)
+
+
+def labelled_products(listings: DataFrame, *keep: str) -> DataFrame:
+    """Listings with readable types and prices rounded to cents; ``keep`` names columns that go along."""
+    return listings.select(
+        *keep, "product_id", "product_name",
         fn.category_label(F.coalesce(F.col("product_type"), F.lit(UNKNOWN_PRODUCT_TYPE))).alias("product_type"),
         fn.round_price(F.col("price").cast("double")).alias("price"),
     )
 
 
+def clean_products(raw: DataFrame) -> DataFrame:
+    """Standard IDs, upper-case names, mapped types, last listing per product, OTHERS removed,
+    prices rounded to cents."""
+    return labelled_products(frames.exclude(catalog_listings(raw), "product_type", EXCLUDED_PRODUCT_TYPES))
+
+
 # ---- customer management ------------------------------------------------------------------
 
 def clean_user_cards(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators import frames
 from shopstar.plans import cleaning
 from shopstar.session import scratch_path
 from shopstar.sinks.files import write_csv
@@ -30,10 +31,7 @@ def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], folder: st
         write_csv(df, path)
         back = read_csv(spark, path)
         parts.append(back.select(F.lit(name).alias("table_name"), row_text(back).alias("row_text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)
 
 
 def cleaned_csv_round_trip(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -88,6 +88,7 @@ load_user_dimension = _load("user_dimension")
 load_order_dimension = _load("order_dimension")
 load_date_dimension = _load("date_dimension")
 load_order_value_fact = _load("order_value_fact")
+load_product_history = _load("product_history")
 load_product_sale_fact = _load("product_sale_fact")
 
 
@@ -158,6 +159,18 @@ def customer_segment_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.customer_segment_sales(warehouse(spark, raw_dir))
 
 
+def overcounted_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.overcounted_orders(warehouse(spark, raw_dir))
+
+
+def customer_360(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.customer_360(warehouse(spark, raw_dir))
+
+
+def sales_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.sales_alerts(warehouse(spark, raw_dir))
+
+
 # ---- reports ----------------------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators import frames
 from shopstar.plans import cleaning
 from shopstar.plans.loads import LOAD_ORDER, WarehouseTarget, load_table
 from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
@@ -84,7 +85,4 @@ def warehouse_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(step).alias("step"), F.lit(name).alias("table_name"), F.col("rows").cast("bigint"),
         F.lit(status).alias("status")) for step, name, path, status in statuses]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)

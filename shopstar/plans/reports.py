@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstar import functions as fn
 from shopstar.functions.ids import LINE_PRODUCT_PATTERN, ORDER_USER_PATTERN
-from shopstar.operators import joins, quality
+from shopstar.operators import frames, joins, quality
 from shopstar.plans import cleaning
 from shopstar.plans.warehouse import FACT_COLUMNS, Warehouse, with_surrogate_key
 from shopstar.sources.tables import RAW_TABLES, RawExports
@@ -38,19 +38,13 @@ def duplicate_key_report(raw: RawExports) -> DataFrame:
         dup = quality.duplicate_rows(df.select(F.col(key), ref.alias("row_ref")), [key])
         parts.append(dup.select(F.lit(check).alias("check"), F.col(key).cast("string").alias("key_value"),
                                 "row_ref", F.col("group_size").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)
 
 
 def raw_null_profile(raw: RawExports) -> DataFrame:
     """Null counts of every column of every raw export, zero counts included."""
     parts = [quality.null_profile(raw.table(t), t) for t in RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)
 
 
 def order_cleaning_audit(raw: RawExports) -> DataFrame:
@@ -166,10 +160,7 @@ DECLARED_KEYS = [("campaign_dimension", "campaign_id"), ("product_dimension", "p
 
 def primary_key_violations(wh: Warehouse) -> DataFrame:
     parts = [quality.check_primary_key(wh.table(t), k, t) for t, k in DECLARED_KEYS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)
 
 
 def not_null_violations(wh: Warehouse) -> DataFrame:
@@ -184,10 +175,7 @@ def not_null_violations(wh: Warehouse) -> DataFrame:
     if not wh.fact_lines.where("quantity IS NULL").isEmpty():  # only then do the fact's rows need numbers
         checks.append(("product_sale_fact", wh.product_sale_fact, ["quantity"], F.col("product_sale_id")))
     parts = [quality.check_not_null(df, t, required or df.columns, key) for t, df, required, key in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return frames.union_all(parts)
 
 
 DOMAIN_LIMITS = {
@@ -211,18 +199,15 @@ def domain_violations(wh: Warehouse) -> DataFrame:
     campaign = wh.campaigns.select("campaign_id", "campaign_name",
                                    F.round("discount", 2).alias("campaign_discount"))
     product = wh.products.select("product_id", "product_name", "product_type", F.col("price").alias("product_price"))
-    frames = {
+    amounts = {
         "campaign_dimension": (campaign, {"campaign_discount": (5, 2)}),
         "product_dimension": (product, {"product_price": (10, 2)}),
         "staff_dimension": (wh.staff_dimension, {}),
         "merchant_dimension": (wh.merchant_dimension, {}),
         "user_dimension": (wh.user_dimension, {}),
     }
-    parts = [quality.check_domain(df, t, DOMAIN_LIMITS[t], decimals) for t, (df, decimals) in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [quality.check_domain(df, t, DOMAIN_LIMITS[t], decimals) for t, (df, decimals) in amounts.items()]
+    return frames.union_all(parts)
 
 
 def foreign_key_violations(wh: Warehouse) -> DataFrame:

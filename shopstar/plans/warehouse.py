@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar import functions as fn
@@ -66,6 +66,8 @@ TABLE_SCHEMAS = {
     "order_value_fact": "order_id string, user_id string, order_date date, lines bigint, units bigint, "
                         "unpriced_lines bigint, gross_value double, discount_rate double, discount_value double, "
                         "net_value double",
+    "product_history": "product_id string, version int, product_name string, product_type string, "
+                       "product_price decimal(10,2), changed array<string>, is_current boolean",
     "product_sale_fact": "product_sale_id bigint, order_id string, product_id string, user_id string, "
                          "date_id date, campaign_id string, merchant_id string, staff_id string, quantity int",
 }
@@ -76,6 +78,25 @@ def product_dimension(products: DataFrame) -> DataFrame:
                            F.col("price").try_cast("decimal(10,2)").alias("product_price"))
 
 
+def product_history(catalog: DataFrame) -> DataFrame:
+    """Every listing of a product that differs from the one before it, as a numbered version.
+
+    ``changed`` names the columns that differ from the version before. A value that comes back makes a new version.
+    """
+    tracked = ["product_name", "product_price", "product_type"]  # in text order, as ``changed`` lists them
+    listings = cleaning.labelled_products(cleaning.standard_listings(catalog), cleaning.ORDINAL).where(
+        F.col("product_id").rlike(LINE_PRODUCT_PATTERN)).withColumn("product_price", F.col("price").try_cast("decimal(10,2)"))
+    per_product = Window.partitionBy("product_id")
+    in_order = per_product.orderBy(cleaning.ORDINAL)
+    before = F.lag(F.struct(*tracked)).over(in_order)
+    compared = listings.withColumn("before", before).withColumn("changed", F.array_compact(F.array(*[
+        F.when(F.col("before").isNotNull() & ~F.col(c).eqNullSafe(F.col("before")[c]), F.lit(c)) for c in tracked])))
+    versions = compared.where(F.col("before").isNull() | (F.size("changed") > 0))
+    return versions.select(
+        "product_id", F.row_number().over(in_order).alias("version"), "product_name", "product_type", "product_price", "changed",
+        F.col(cleaning.ORDINAL).eqNullSafe(F.max(cleaning.ORDINAL).over(per_product)).alias("is_current"))
+
+
 def campaign_dimension(campaigns: DataFrame) -> DataFrame:
     discount = F.round(F.col("discount"), 2).try_cast("decimal(5,2)")
     return campaigns.select("campaign_id", "campaign_name", "campaign_description",
@@ -270,6 +291,10 @@ class Warehouse:
     def product_dimension(self) -> DataFrame:
         return product_dimension(self.products)
 
+    @cached_property
+    def product_history(self) -> DataFrame:
+        return product_history(self.raw.product_catalog)
+
     @cached_property
     def campaign_dimension(self) -> DataFrame:
         return campaign_dimension(self.campaigns)

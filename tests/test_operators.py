@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstar.operators import dedupe, joins, quality
-from shopstar.operators.positions import ntile_column, with_positions
+from shopstar.operators.positions import with_positions
 from tests.conftest import rows
 
 
@@ -58,20 +58,10 @@ def test_null_profile_counts_nulls_not_empty_text(spark):
 def test_positions_are_dense_and_follow_the_order(spark):
     data = [(i % 17, f"k{i:04d}") for i in range(1000)]
     df = spark.createDataFrame(data, "g int, k string").repartition(9)
-    out = with_positions(df, [F.col("g").asc(), F.col("k").asc()], name="pos", start=1, total_name="n").collect()
+    out = with_positions(df, [F.col("g").asc(), F.col("k").asc()], name="pos", start=1).collect()
     got = sorted((r.pos, r.g, r.k) for r in out)
     expect = [(i + 1, g, k) for i, (g, k) in enumerate(sorted(data))]
     assert got == expect
-    assert {r.n for r in out} == {1000}
-
-
-def test_ntile_matches_spark_ntile(spark):
-    for n in (1, 3, 5, 7, 23):
-        df = spark.createDataFrame([(i,) for i in range(n)], "v int")
-        positioned = with_positions(df, [F.col("v").asc()], name="pos", total_name="n")
-        mine = positioned.select("v", ntile_column(F.col("pos"), F.col("n"), 5).alias("t"))
-        theirs = df.select("v", F.ntile(5).over(Window.orderBy("v")).alias("t"))
-        assert rows(mine) == rows(theirs)
 
 
 def test_check_foreign_keys_counts_missing_values(spark):

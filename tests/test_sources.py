@@ -2,14 +2,18 @@
 
 import datetime as dt
 import json
+import shutil
 
 from pyspark.sql import functions as F
 
 from shopstar.operators import frames
 from shopstar.operators.calendar import time_spine
 from shopstar.sources.files import NULL_TOKENS, read_csv, read_json_columns, read_json_records, read_tsv
-from shopstar.sources.manifest import ingest
-from tests.conftest import rows
+from shopstar.plans.warehouse import Warehouse
+from shopstar.sinks.files import write_csv
+from shopstar.sources.manifest import CELL_COLUMNS, ManifestExports, ingest, raw_rows
+from shopstar.sources.tables import RawExports
+from tests.conftest import odd_dir, rows
 
 
 def test_json_column_orientation_is_pivoted_back_to_rows(spark, tmp_path):
@@ -76,3 +80,37 @@ def test_manifest_keeps_tables_and_equal_file_names_apart(spark, tmp_path):
                           ("orders", 1, (("order_id", "O5"),)),
                           ("products", 0, (("product_id", "P1"), ("product_name", "Lamp")))])
     assert [(r.path, r.reason) for r in skipped.collect()] == [(str(tmp_path / "x/notes.txt"), "unsupported extension")]
+
+
+def test_files_of_one_table_may_differ_in_header_separator_and_shape(spark, tmp_path):
+    files = {"a.csv": "order_id,user_id\nO1,U1\n", "b.csv": "user_id\torder_id\tnote\nU2\tO2\tx\n",
+             "c.json": json.dumps({"order_id": {"0": "O3"}, "user_id": {"0": "U3"}}), "d.json": json.dumps([{"order_id": "O4", "user_id": "U4"}])}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    records, _ = ingest(spark, spark.createDataFrame([(str(tmp_path / n), "order_headers") for n in files], "path string, table_name string"))
+    got = raw_rows(records, "order_headers").select("source_file", "unnamed_0", "order_id", "user_id")
+    assert rows(got) == [(name, 0, f"O{i}", f"U{i}") for i, name in enumerate(files, 1)]
+
+
+def test_a_manifest_of_all_tables_reaches_all_cleaners(spark, tmp_path):
+    raw, listed = RawExports(spark, odd_dir()), []
+    for table in CELL_COLUMNS:
+        source = raw.table(table)
+        split = next((c for c in ("source_file", "pair_id") if c in source.columns), None)
+        for i, value in enumerate([r[0] for r in source.select(split).distinct().collect()] if split else [None]):
+            part = source.where(F.col(split) == value) if split else source
+            ordered = part.coalesce(1).sortWithinPartitions("unnamed_0") if "unnamed_0" in part.columns else part.coalesce(1)
+            write_csv(ordered.drop("source_file", "pair_id", "unnamed_0"), f"{tmp_path}/{table}-{i}")
+            name = tmp_path / f"{table}_{value if split == 'pair_id' else i}.csv"
+            shutil.copy(next((tmp_path / f"{table}-{i}").glob("*.csv")), name)
+            listed.append((str(name), table))
+    for page in raw.html_exports.where(F.col("dataset").isin("merchants", "staff", "delays")).collect():
+        name = tmp_path / f"{page.dataset}_{page.page_id:05}_{page.page_no}.html"
+        name.write_text(page.html)
+        listed.append((str(name), page.dataset))
+    got = Warehouse(ManifestExports(spark, spark.createDataFrame(listed, "path string, table_name string")))
+    for name in ("campaigns", "campaign_orders", "products", "user_cards", "user_profiles", "user_jobs", "assignments", "merchants", "staff",
+                 "delays", "orders"):
+        assert rows(getattr(got, name)) == rows(getattr(Warehouse(raw), name)), name
+    for half in ("line_products", "line_prices"):
+        assert rows(got.raw.table(half).groupBy("pair_id").count()) == rows(raw.table(half).groupBy("pair_id").count())

@@ -1,5 +1,6 @@
 """Loads that arrive in parts, tables that change in one step, and reports over the fact."""
 
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -196,3 +197,108 @@ def test_foreign_keys_are_counted_per_missing_value(spark):
     fact = spark.createDataFrame([("a", 1), ("a", 2), ("b", None), (None, 3)], "name string, number int")
     names, numbers = spark.createDataFrame([("b",), (None,)], "name string"), spark.createDataFrame([(2,), (3,)], "n int")
     assert rows(quality.check_foreign_keys(fact, [("name", names, "name"), ("number", numbers, "n")])) == [("name", "a", 2), ("number", "1", 1)]
+
+
+def test_overcounted_orders_follow_from_the_fact(shop):
+    known = {r.product_id for r in shop.products.collect()}
+    lines, fact = defaultdict(list), defaultdict(list)
+    for r in shop.line_items.collect():
+        if r.product_id in known:
+            lines[r.order_id].append(r.quantity or 0)
+    for r in shop.fact_lines.collect():
+        fact[r.order_id].append(r.quantity or 0)
+    want = sorted((o, len(lines[o]), len(f), sum(lines[o]), sum(f)) for o, f in fact.items() if len(f) > len(lines[o]))
+    got = analytics.overcounted_orders(shop).collect()
+    assert sorted((r.order_id, r.lines, r.fact_rows, r.line_units or 0, r.fact_units or 0) for r in got) == want
+    assert all(r.fact_rows == r.lines * r.header_rows * max(r.assignment_rows, 1) for r in got)
+
+
+def test_customers_have_their_own_orders_and_favourites(shop):
+    types = {r.product_id: r.product_type for r in shop.products.collect()}
+    orders, sold = defaultdict(set), defaultdict(list)
+    for r in shop.orders.collect():
+        orders[r.user_id].add(r.order_id)
+    for r in shop.line_items.where("order_id IS NOT NULL").collect():
+        if r.product_id in types:
+            sold[r.order_id].append(r)
+    availed = {r.order_id for r in shop.campaign_orders.where("availed").collect()}
+    late = {r.order_id for r in shop.delays.where("delay_in_days > 0").collect()}
+    got = {r.user_id: r for r in analytics.customer_360(shop).collect()}
+    people = {r.user_id for t in (shop.user_profiles, shop.user_cards, shop.user_jobs, shop.orders) for r in t.collect()} - {None}
+    assert got.keys() == people
+    for user, r in got.items():
+        lines, units = [line for o in orders[user] for line in sold[o]], Counter()
+        for line in lines:
+            units[types[line.product_id]] += line.quantity or 0
+        assert (r.orders, r.units, r.discounted_orders, r.late_orders) == (
+            len(orders[user]), sum(units.values()), len(orders[user] & availed), len(orders[user] & late))
+        assert r.revenue == pytest.approx(sum(float(x.price) * (x.quantity or 0) for x in lines if x.price is not None))
+        assert r.favourite_type == min(units, key=lambda t: (-units[t], t), default=None)
+
+
+def test_alerts_compare_a_day_with_the_four_weeks_before(spark):
+    import datetime as dt
+    from types import SimpleNamespace
+
+    start = dt.date(2021, 1, 1)
+    day = lambda i: start + dt.timedelta(days=i)
+    sales = [(day(i), "P1", 10 + i % 2) for i in range(60) if i not in (40, 55)] + [(day(40), "P1", 30), (day(1), "P2", 5), (day(59), "P2", 1)]
+    shop = SimpleNamespace(fact_lines=spark.createDataFrame(sales, "date_id date, product_id string, quantity int"),
+                           products=spark.createDataFrame([("P1", "Toys"), ("P2", "Tools")], "product_id string, product_type string"))
+    units = Counter()
+    for date, product, n in sales:
+        units["Toys" if product == "P1" else "Tools", date] += n
+    want = {}
+    for kind in ("Toys", "Tools"):
+        series = [units[kind, day(i)] for i in range(60)]
+        for i in range(28, 60):
+            mean, spread = statistics.mean(series[i - 28 : i]), statistics.stdev(series[i - 28 : i])
+            if spread and abs(series[i] - mean) > 3 * spread:
+                want[kind, day(i)] = (series[i], pytest.approx(mean), pytest.approx(spread), pytest.approx((series[i] - mean) / spread))
+    got = {(r.product_type, r.day): tuple(r)[2:] for r in analytics.sales_alerts(shop).collect()}
+    assert ("Toys", day(40)) in got and got == want
+
+
+def test_a_price_that_comes_back_is_a_new_version(spark):
+    from shopstar.plans.warehouse import product_history
+
+    # Listings made up for this test.
+    listings = [(0, "PRODUCT00001", "Pen", "toolss", 1.0), (1, "PRODUCT00001", "PEN", "TOOLS", 1.001), (3, "PRODUCT00001", "Pen", "tools", 2.0),
+                (2, "PRODUCT00001", "Ink", None, 1.0), (4, "PRODUCT00001", "Pen", "others", 2.0), (5, "broken", "Pen", "tools", 1.0)]
+    got = product_history(spark.createDataFrame(
+        listings, "unnamed_0 long, product_id string, product_name string, product_type string, price double")).orderBy("version").collect()
+    assert [(r.version, r.product_name, r.product_type, float(r.product_price), r.changed, r.is_current) for r in got] == [
+        (1, "PEN", "Tools", 1.0, [], False), (2, "INK", "Unknown", 1.0, ["product_name", "product_type"], False),
+        (3, "PEN", "Tools", 2.0, ["product_name", "product_price", "product_type"], False), (4, "PEN", "Others", 2.0, ["product_type"], True)]
+
+
+def test_current_versions_are_the_product_dimension(shop):
+    current = jobs.load_product_history(shop.spark, shop.raw.folder).where("is_current AND product_type != 'Others'")
+    from shopstar.functions.ids import LINE_PRODUCT_PATTERN
+    columns = ["product_id", "product_name", "product_type", "product_price"]
+    assert rows(current.select(*columns)) == rows(shop.product_dimension.where(F.col("product_id").rlike(LINE_PRODUCT_PATTERN)).select(*columns))
+
+
+# ---- cleaning jobs ------------------------------------------------------------------------------
+
+def test_cleaning_jobs_write_their_table_and_reports(spark, tmp_path):
+    folder, out = odd_dir(), str(tmp_path)
+    raw, report = RawExports(spark, folder), lambda name: spark.read.option("header", True).csv(f"{out}/reports/{name}")
+    for job, table in (("clean_campaigns", "campaigns"), ("clean_user_cards", "user_cards"), ("clean_delays", "delays")):
+        assert rows(getattr(jobs, job)(spark, folder, out)) == rows(getattr(Warehouse(raw), table))
+        assert VersionedTable(spark, f"{out}/cleaned/{table}").read().count() == getattr(Warehouse(raw), table).count()
+    names = Counter(r.campaign_name for r in raw.campaign_list.collect())
+    assert report("campaigns/duplicate_names").count() == sum(n for n in names.values() if n > 1)
+    assert {r.column_name for r in report("campaigns/nulls").collect()} == set(raw.campaign_list.columns) - {"unnamed_0"}
+
+    orders = jobs.clean_order_headers(spark, folder, out)
+    stored = VersionedTable(spark, f"{out}/cleaned/orders").current().path
+    written = {p.name for p in (tmp_path / stored.split(f"{tmp_path}/")[1]).glob("source_file=*")}
+    assert len(written) == raw.order_headers.select("source_file").distinct().count() and orders.columns[0] == "order_id"
+    assert {r.step for r in report("orders/steps").collect()} >= {"after_user_pattern"}
+
+    merchants = jobs.clean_merchants(spark, folder, out)
+    pages = "".join(p.read_text() for p in (tmp_path / "pages" / "merchants").glob("page=*/*.txt"))
+    assert pages.count("<tr>") - pages.count("<thead>") == merchants.count() > 0
+    jobs.html_table_rows(spark, folder, out)
+    assert report("pages_without_table").columns == ["page_id", "dataset", "page_no"]
