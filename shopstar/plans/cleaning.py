@@ -279,15 +279,19 @@ def zipped_line_items(products: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def standardized_line_items(zipped: DataFrame) -> DataFrame:
-    """Cleaned columns of zipped lines, before the product-ID filter and the repeat collapse.
+    """Cleaned columns of zipped lines, before the product-ID filter and the repeat collapse."""
+    return _with_readable_values(zipped.withColumn("product_id", fn.line_product_id(F.col("product_id"))))
+
+
+def _with_readable_values(lines: DataFrame) -> DataFrame:
+    """Lines with cleaned names, prices and quantities.
 
     The price is parsed in its own projection and formatted in the next, so the parse
     runs once per row rather than once per use inside the rounding arithmetic.
     """
-    parsed = zipped.select(
+    parsed = lines.select(
         "pair_id", ORDINAL, "order_id",
-        fn.title_case(F.col("product_name")).alias("product_name"),
-        fn.line_product_id(F.col("product_id")).alias("product_id"),
+        fn.title_case(F.col("product_name")).alias("product_name"), "product_id",
         fn.price_value(F.col("price")).alias("_price_value"),
         fn.quantity(F.col("quantity")).alias("quantity"),
     )
@@ -299,14 +303,17 @@ def clean_line_items(products: DataFrame, prices: DataFrame, by_order: bool = Fa
     """Zip each file pair by row position, clean IDs, names, quantities and prices, keep valid
     product IDs and collapse equal rows within each pair.
 
-    ``by_order`` leaves out lines without an order and deals the others by order before the collapse, so that joins
-    on the order need no further shuffle of the lines.
+    Lines are dealt out before their texts are cleaned, by keys that equal lines share, so the costly part is spread
+    evenly and the collapse needs no shuffle of its own. ``by_order`` leaves out lines without an order and deals the
+    others by order alone, which also serves joins on the order.
     """
-    lines = standardized_line_items(zipped_line_items(products, prices))
-    valid = frames.keep_matching(lines, "product_id", LINE_PRODUCT_PATTERN).select(*LINE_COLUMNS)
+    zipped = zipped_line_items(products, prices).withColumn("product_id", fn.line_product_id(F.col("product_id")))
+    valid = frames.keep_matching(zipped, "product_id", LINE_PRODUCT_PATTERN)
     if by_order:
-        valid = valid.where(F.col("order_id").isNotNull()).repartition("order_id")
-    return valid.dropDuplicates(LINE_COLUMNS)
+        dealt = valid.where(F.col("order_id").isNotNull()).repartition("order_id")
+    else:
+        dealt = valid.repartition("pair_id", "order_id", "product_id")
+    return _with_readable_values(dealt).select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
 
 
 # DuckDB SQL over the raw tables stating what some cleaners return.
