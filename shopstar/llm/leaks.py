@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Word positions that count, within windows of SPAN words. The windows of a document take the masks in turn,
-#: those of the benchmark take all. Any two replaced words among WINDOW then leave a seed untouched.
-MASKS = ((0, 1, 6, 7, 8), (0, 1, 2, 5, 6))
+#: Word positions that count, within windows of SPAN words. Each position belongs to one mask, so a single replaced word
+#: leaves a seed in every window, and two replaced words leave one in every stretch of WINDOW.
+MASKS = ((0, 1, 2, 5, 7), (3, 4, 6, 8))
 SPAN = 9
+#: Shorter items than SPAN match as a whole. Below this many words they say too little to show a leak.
+SHORTEST = 5
 #: A leak is a stretch of WINDOW aligned words, or a whole shorter item, of which AGREE in WINDOW are equal.
 WINDOW, AGREE = 13, 11
 #: Up to this many seeds (about 50 MB) the benchmark is sent to every executor; beyond, both sides are shuffled.
@@ -27,20 +29,16 @@ def word_list(text: str) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(df: DataFrame, *keys: str, turns: int) -> DataFrame:
-    """(keys, at, seed): the seeds of ``words``, at every ``turns``-th window for each mask."""
+def _seeds(df: DataFrame, *keys: str, shapes: list[tuple[tuple[int, ...], int]]) -> DataFrame:
+    """(keys, at, seed): a seed of ``words`` at every window, for each shape, which is a mask and the window's length."""
 
-    def masked(number: int, mask: tuple[int, ...]) -> Column:
-        last, first = F.size("words") - SPAN, number % turns
-        starts = F.when(last >= first, F.sequence(F.lit(first), last, F.lit(turns)))
-        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *(F.get(F.col("words"), i + at) for at in mask)))
+    def masked(mask: tuple[int, ...], span: int) -> Column:
+        last = F.size("words") - span
+        return F.when(last >= 0, F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(i.alias("at"), F.xxhash64(
+            F.lit(16 * span + mask[0]), *(F.get(F.col("words"), i + at) for at in mask)).alias("seed"))))
 
-    found = df.where(F.size("words") >= SPAN)
-    seeds = [F.coalesce(masked(n, mask), F.array().cast("array<bigint>")) for n, mask in enumerate(MASKS)]
-    first = F.floor((F.size("words") - SPAN) / turns).cast("int") + 1  # seeds of the first mask
-    at = F.when(F.col("i") < F.col("first"), F.col("i") * turns).otherwise((F.col("i") - F.col("first")) * turns + turns - 1)
-    return (found.select(*keys, first.alias("first"), F.posexplode(F.concat(*seeds)).alias("i", "seed"))
-            .select(*keys, "seed", at.alias("at")))
+    none = F.array().cast("array<struct<at:int,seed:bigint>>")
+    return df.select(*keys, F.inline(F.concat(*[F.coalesce(masked(*shape), none) for shape in shapes])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -49,15 +47,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, text_key, item_id, ``matched_words`` (equal words at the best alignment) and
     ``item_words``. text_key, a hash of the text, tells documents of one ID apart. Rows without an ID
     are compared too and return a null one. Null texts count as empty; repeated rows give one row.
-    Items of under SPAN words are too short to show a leak and match nothing.
+    Items of fewer than SPAN words match only word for word, and those of fewer than SHORTEST match nothing.
     """
     documents = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    items = benchmark.select("item_id", word_list("text").alias("words")).distinct()
-    seeds = _seeds(items, "item_id", turns=1).select("seed", "item_id", F.col("at").alias("item_at"))
+    words = F.array_remove(word_list("text"), F.xxhash64(F.lit("")))  # splitting leaves an empty word behind a full stop
+    items = benchmark.select("item_id", words.alias("words")).distinct()
+    long = [(mask, SPAN) for mask in MASKS]
+    sizes = items.select(F.size("words").alias("n")).where(F.col("n").between(SHORTEST, SPAN - 1)).distinct()
+    brief = [(tuple(range(r.n)), r.n) for r in sizes.orderBy("n").collect()]  # four lengths at most
+    seeds = _seeds(items, "item_id", shapes=long)
+    for shape in brief:
+        seeds = seeds.unionByName(_seeds(items.where(F.size("words") == shape[1]), "item_id", shapes=[shape]))
+    seeds = seeds.select("seed", "item_id", F.col("at").alias("item_at"))
     if seeds.count() <= BROADCAST_SEEDS:
         seeds = F.broadcast(seeds)
     texts = documents.select("doc_id", "text_key", word_list("text").alias("words"))
-    hits = (_seeds(texts, "doc_id", "text_key", turns=len(MASKS)).join(seeds, "seed")
+    hits = (_seeds(texts, "doc_id", "text_key", shapes=long + brief).join(seeds, "seed")
             .select("doc_id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
             .distinct())
     found = hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("item_id", "shift")).alias("hits"))
