@@ -13,7 +13,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from math import exp, log
+from math import exp, log, sqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,7 +60,7 @@ def read_nodes(page: str) -> list[Node]:
         run.clear()
         linked = 0
 
-    for m in TAG.finditer(page):
+    for m in TAG.finditer(page, 0, page.rfind(">") + 1):  # behind the last > no tag can end
         if not skip and m.start() > at:
             run.append(piece := page[at : m.start()])
             linked += len(piece) if links else 0
@@ -72,6 +72,8 @@ def read_nodes(page: str) -> list[Node]:
             if skip or name != "body":
                 continue
         if not name:
+            if m[0].startswith("<!--") and not m[0].endswith("-->"):
+                at = len(page)
             continue
         if name in INLINE:
             if name == "a":
@@ -101,7 +103,7 @@ def read_nodes(page: str) -> list[Node]:
             nodes.append((stack[-1][0], features, "", label[1] if label else stack[-1][2]))
             stack.append((len(nodes) - 1, name, nodes[-1][3]))
     if not skip and at < len(page):
-        run.append(page[at:])
+        run.append(page[at:].partition("<!--")[0])
     flush()
     return nodes
 
@@ -134,17 +136,18 @@ class ContentModel:
     def marginals(self, nodes: list[Node]) -> list[float]:
         """P(content) of every node given the whole page."""
         known = self.evidence
-        odds = [exp(max(-30.0, min(30.0, sum(known.get(f, 0.0) for f in node[1])))) for node in nodes]
-        up = [(1.0, 1.0)] * len(nodes)
-        below = odds[:]  # evidence of a node and all under it, as odds
-        for i in range(len(nodes) - 1, 0, -1):
-            b, ((t00, t01), (t10, t11)) = below[i], self.move[nodes[i][2] != ""]
-            m0, m1 = t00 + t01 * b, t10 + t11 * b
-            up[i] = (m0, m1)
-            parent = nodes[i][0]
-            below[parent] = max(1e-200, min(1e200, below[parent] * m1 / m0))
+        own = [max(-30.0, min(30.0, sum(known.get(f, 0.0) for f in node[1]))) for node in nodes]
+        children = Counter(node[0] for node in nodes)
+        votes, up, below = [0.0] * len(nodes), [(1.0, 1.0)] * len(nodes), [1.0] * len(nodes)
+        for i in range(len(nodes) - 1, -1, -1):
+            # Siblings are alike, so n of them count as the square root of n that tell about their parent independently.
+            b = below[i] = exp(max(-400.0, min(400.0, own[i] + votes[i] / sqrt(children[i] or 1))))
+            (t00, t01), (t10, t11) = self.move[nodes[i][2] != ""]
+            up[i] = m0, m1 = t00 + t01 * b, t10 + t11 * b
+            if i:
+                votes[nodes[i][0]] += log(m1 / m0)
         out = [0.0] * len(nodes)
-        out[0] = below[0] * 0.01 / (1 + below[0] * 0.01)
+        out[0] = below[0] / (1 + below[0])
         for i in range(1, len(nodes)):
             p, (m0, m1), b = out[nodes[i][0]], up[i], below[i]
             (_, t01), (_, t11) = self.move[nodes[i][2] != ""]
@@ -197,6 +200,8 @@ def starter_pages() -> list[str]:
             article = element(main, story, "content")
             wrapped = f'<div class="wrapper page container">{article}</div>' if j % 2 else article
             pages.append(f"<html><body>{block if (i + j) % 3 else ''}{wrapped}{further}</body></html>")
+            if j == i % len(CONTENT):  # plain pages have their text right in the body, with lists of links
+                pages.append(f'<html><body data-label="content">{block}{story}<ul>{links}</ul>{text}{further}</body></html>')
     return pages
 
 
