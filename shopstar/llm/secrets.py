@@ -10,8 +10,9 @@ seen nearby cost a few bytes; random keys cost nearly their own entropy and are
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,12 +78,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int, float]]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known, novel = sorted((start, end) for _, start, end in spans), {}
+    ends = list(accumulate((end for _, end in known), max))  # so the last known span that starts before a place tells enough
+    done = 0
     for word in SENSITIVE.finditer(text) if sensitive else ():
-        at, reach = word.end(), word.end() + REACH
+        at, reach = max(word.end(), done), word.end() + REACH
         while (m := CANDIDATE.search(text, at, reach + 16)) and m.start() <= reach:
             start, at = CANDIDATE.match(text, m.start()).span()
-            if not any(a < at and start < b for a, b in known):
+            before = bisect_left(known, (at,))
+            if not before or ends[before - 1] <= start:
                 novel[start] = ("novel", start, at)
+            done = at
     found = []
     for kind, start, end in [*spans, *novel.values()]:
         around = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
