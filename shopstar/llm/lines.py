@@ -155,26 +155,28 @@ def duplicate_lines(docs: DataFrame) -> DataFrame:
 def drop_duplicate_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without lines that repeat an earlier line of any document; adds ``n_lines`` and ``n_dropped``.
 
-    Lines end at line feeds. Lines without words stay. A null text stays null; a text all of whose lines
+    Two lines repeat each other if they have the same words, or, from FUZZY_WORDS words on, if at most one word is
+    replaced, added or left out. A line goes also where the earlier line itself goes, so of a chain of such lines the
+    first stays. Lines end at line feeds. Lines without words stay. A null text stays null; a text all of whose lines
     go becomes empty. A row that repeats another's ID and text counts as the same document and is given
     the same result. Columns named n_lines or n_dropped are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("n_lines", "n_dropped")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    dropped = duplicate_lines(keyed.select("doc_id", F.col("_text_key").alias("text_key"), "text")).withColumnsRenamed(
-        {"doc_id": "_id", "text_key": "_key", "lines": "_dropped"})
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("_dropped", i.cast("long")))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    dropped = duplicate_lines(keyed.select("row.doc_id", "text_key", "row.text")).withColumnsRenamed(
+        {"doc_id": "id", "text_key": "key", "lines": "dropped"})
+    lines = F.split("row.text", "\n")
+    kept = F.filter(lines, lambda _, i: ~F.array_contains("dropped", i.cast("long")))
     # Only texts that may lose lines are shuffled; the others are told by hash buckets, at most BUCKETS numbers.
-    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("_bucket")
-    touched = F.broadcast(dropped.select(bucket("_key")).distinct())
-    keyed = keyed.withColumn("_bucket", bucket("_text_key"))
-    losing = keyed.join(touched, "_bucket", "left_semi")
-    whole = keyed.join(touched, "_bucket", "left_anti")
-    return (losing.join(dropped, losing["doc_id"].eqNullSafe(dropped["_id"]) & (losing["_text_key"] == dropped["_key"]), "left")
+    bucket = lambda key: F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int").alias("bucket")
+    touched = F.broadcast(dropped.select(bucket("key")).distinct())
+    keyed = keyed.withColumn("bucket", bucket("text_key"))
+    losing = keyed.join(touched, "bucket", "left_semi")
+    whole = keyed.join(touched, "bucket", "left_anti")
+    return (losing.join(dropped, F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
             .unionByName(whole, allowMissingColumns=True)
-            .select(*(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-                      if c == "text" else F.col(c) for c in docs.columns),
+            .select(*(F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+                      if c == "text" else F.col("row")[c].alias(c) for c in docs.columns),
                     F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped")))
+                    F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped")))

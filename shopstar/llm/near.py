@@ -257,6 +257,6 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
             .select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_key"))
             .unionByName(found.where("n_shingles = 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
                          .distinct()))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    return (keyed.join(kept, keyed["doc_id"].eqNullSafe(kept["_id"]) & (keyed["_text_key"] == kept["_key"]))
-            .dropDuplicates(["_id", "_key"]).select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    return (keyed.join(kept, F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key")))
+            .dropDuplicates(["id", "key"]).select("row.*"))
