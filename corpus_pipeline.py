@@ -16,8 +16,10 @@ from shopstar.session import staged
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained classifier doesn't reject; without usable labels it rejects none."""
-    scored = quality.classify_quality(docs, jobs.table(spark, sf_dir, "labels"))
-    return scored.where("quality_score IS NULL OR quality_score >= 0.5").select(*docs.columns)
+    given = {c: f"given {c}" for c in docs.columns if c.endswith("_score")}  # scores that the documents came with stay theirs
+    scored = quality.classify_quality(docs.withColumnsRenamed(given), jobs.table(spark, sf_dir, "labels"))
+    return scored.where("quality_score IS NULL OR quality_score >= 0.5").select(
+        *(F.col(f"`{given.get(c, c)}`").alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
