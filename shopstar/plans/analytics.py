@@ -289,7 +289,8 @@ def customer_segment_sales(wh: Warehouse) -> DataFrame:
         F.when(all_revenue != 0, F.col("revenue") / all_revenue).alias("revenue_share"))
 
 
-def _known_lines(wh: Warehouse) -> DataFrame:
+def known_lines(wh: Warehouse) -> DataFrame:
+    """The line items of known products that name an order."""
     return joins.keep_known_bounded(wh.order_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
 
 
@@ -299,7 +300,7 @@ def overcounted_orders(wh: Warehouse) -> DataFrame:
     The fact has every line once per header row and known assignment of its order, so its rows follow from these
     counts and needn't be built.
     """
-    lines = _known_lines(wh).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("line_units"))
+    lines = known_lines(wh).groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("line_units"))
     headers = wh.orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("header_rows"))
     assigned = joins.keep_known(joins.keep_known(wh.assignments, wh.merchant_keys, "merchant_id"), wh.staff_keys, "staff_id")
     assignments = assigned.groupBy("order_id").agg(F.count(F.lit(1)).alias("assignment_rows"))
@@ -320,7 +321,7 @@ def customer_360(wh: Warehouse) -> DataFrame:
     placed = own.join(availed, "order_id", "left").join(late, "order_id", "left").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("first").alias("first_order"), F.max("last").alias("last_order"),
         F.count("discounted").alias("discounted_orders"), F.count("late").alias("late_orders"))
-    sold = (_known_lines(wh).join(wh.products.select("product_id", "product_type"), "product_id")
+    sold = (known_lines(wh).join(wh.products.select("product_id", "product_type"), "product_id")
             .groupBy("order_id", "product_type").agg(F.sum("quantity").alias("units"), line_value().alias("revenue")))
     bought = (own.join(sold, "order_id").groupBy("user_id", "product_type").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
               .groupBy("user_id").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),

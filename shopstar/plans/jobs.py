@@ -12,10 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.plans import analytics, cleaning, identity, incremental, quarantine, refresh, reports
+from shopstar.plans import analytics, buyers, cleaning, identity, incremental, new_products, quarantine, refresh, reports
 from shopstar.plans.departments import run_cleaning
 from shopstar.plans.loads import WarehouseTarget, load_table
-from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from shopstar.plans.warehouse import DEFAULT_AS_OF, Warehouse, product_dimension
 from shopstar.session import scratch_path
 from shopstar.sinks.files import write_csv
 from shopstar.sinks.warehouse import database_for, load
@@ -97,6 +97,20 @@ def incremental_fact_load(spark: SparkSession, raw_dir: str, out_dir: str | None
     return incremental.load_fact(warehouse(spark, raw_dir), out_dir or scratch_path(spark, "incremental"))
 
 
+def load_new_products(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load catalogue and announced products into one table, with missing types learned from names.
+
+    A report counts how many types come back if they are held back.
+    """
+    root = out_dir or scratch_path(spark, "new-products")
+    target = _target(spark, root)
+    catalogue = product_dimension(clean_products(spark, raw_dir, f"{root}/cleaning"))
+    announced = new_products.announced_products(RawExports(spark, raw_dir).table("new_products"))
+    write_csv(new_products.found_again(announced), f"{target.report_folder}/new_products")
+    return load(new_products.with_new_products(catalogue, announced), spark, target.database, "new_products",
+                new_products.SCHEMA, location=target.location)
+
+
 # ---- analytics ------------------------------------------------------------------------------
 
 def units_by_type_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -171,6 +185,19 @@ def sales_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.sales_alerts(warehouse(spark, raw_dir))
 
 
+def campaign_lift(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buyers.campaign_lift(warehouse(spark, raw_dir))
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buyers.product_recommendations(warehouse(spark, raw_dir))
+
+
+def shareable_orders(spark: SparkSession, raw_dir: str, secret: str | None = None) -> DataFrame:
+    """Orders for outside analysts; ``secret`` keeps the pseudonyms of several deliveries the same."""
+    return buyers.shareable_orders(warehouse(spark, raw_dir), secret)
+
+
 # ---- reports ----------------------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
