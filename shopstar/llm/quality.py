@@ -10,22 +10,24 @@ from, and the calibrated scores add up to one probability for every document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.batches import extended, flat, mix, pieces, words
-from shopstar.session import ship_package
+from shopstar.session import ship_package, staged
 
 #: Characters by what they are: letters by case, digits, spaces and line ends together, every other sign alone.
 PAIR_BITS = 10
 METADATA = 4 + 32 + 9
 #: Words count by their first bytes, which their inflected forms share, in hash buckets; the most telling ones are learned.
 BEGINNING, WORD_BITS, TELLING = 7, 15, 1024
+#: One labelled row in so many is left for the calibration.
+HELD_OUT = 5
 _LETTERS = np.full(256, 32, np.uint8)
 _LETTERS[48:58], _LETTERS[97:123], _LETTERS[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
 _LETTERS[65:91] = _LETTERS[97:123]
@@ -157,48 +159,54 @@ class QualityModel:
         return 1 / (1 + np.exp(-a)), 1 / (1 + np.exp(-b)), 1 / (1 + np.exp(-odds))
 
 
-def held_out(label: np.ndarray) -> np.ndarray:
-    """Every fifth labelled row, which only the calibration learns from."""
-    return np.flatnonzero(label >= 0)[::5]
+Taught = tuple[np.ndarray, np.ndarray]  # one view of some documents, and the labels that the other view gave them
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, rounds: int = 3, share: float = 0.1,
-             sure: float = 0.95) -> QualityModel:
-    """Fit both views; ``label`` is 1, 0, or -1 for unlabelled rows.
+def co_train(text: np.ndarray, metadata: np.ndarray, label: np.ndarray, words: np.ndarray,
+             surest: Callable[[QualityModel, int], tuple[Taught, Taught]], rounds: int = 3) -> QualityModel:
+    """Fit both views to rows labelled 1 or 0, all but every fifth, which only the calibration learns from.
 
-    The rows of ``held_out`` are left for calibration. In each round a view passes on up to
-    ``share`` of the unlabelled rows per class, those it is surest of and at least ``sure`` about.
+    In each round ``surest`` takes the views so far. For each view it returns documents that the other view is sure of,
+    and these teach it together with the labelled rows, at half their weight.
     """
-    held = held_out(label)
-    known = np.setdiff1d(np.flatnonzero(label >= 0), held)
+    held = np.arange(len(label)) % HELD_OUT == 0
     views = (text, metadata)
-    taught = [np.where(np.isin(np.arange(len(label)), known), label, -1) for _ in views]
-    weights = [np.zeros(0), np.zeros(0)]
+    taught = tuple((x[:0], label[:0]) for x in views)
     for turn in range(rounds + 1):
-        for i, x in enumerate(views):
-            use = np.flatnonzero(taught[i] >= 0)
-            y = taught[i][use]
+        weights = []
+        for x, (more, says) in zip(views, taught, strict=True):
+            y = np.concatenate([label[~held], says])
+            trust = np.concatenate([np.ones((~held).sum()), np.full(len(says), 0.5)])
             balance = np.where(y == 1, 1 / max(1, (y == 1).sum()), 1 / max(1, (y == 0).sum()))
-            weights[i] = fit_logistic(x[use], y, balance * np.where(label[use] >= 0, 1.0, 0.5))
-        for i, x in enumerate(views) if turn < rounds else ():
-            free = np.flatnonzero((label < 0) & (taught[1 - i] < 0))
-            odds = _score(x[free], weights[i])
-            for value, order in ((1, np.argsort(-odds, kind="stable")), (0, np.argsort(odds, kind="stable"))):
-                best = order[: int(share * len(free))]
-                best = best[(odds[best] if value else -odds[best]) >= np.log(sure / (1 - sure))]
-                taught[1 - i][free[best]] = value
+            weights.append(fit_logistic(np.vstack([x[~held], more]), y, balance * trust))
+        model = QualityModel(*weights, np.zeros(3), words)
+        if turn < rounds:
+            taught = surest(model, turn)
     scores = np.column_stack([_score(x[held], w) for x, w in zip(views, weights, strict=True)])
-    return QualityModel(*weights, fit_logistic(scores, label[held], np.ones(len(held)), decay=1e-3, steps=2000))
+    model.blend = fit_logistic(scores, label[held], np.ones(held.sum()), decay=1e-3, steps=2000)
+    return model
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -> DataFrame:
+def _matrix(rows: pa.Table, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(rows.num_rows, -1)
+
+
+def _texts_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents of the few IDs in ``chosen``; of several with one ID, the first by text, language and source."""
+    parts = ["text", "lang", "source"]
+    of = docs.select("doc_id", *parts).join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id")
+    return of.groupBy("doc_id").agg(F.min(F.struct(*parts)).alias("first")).select("doc_id", "first.*").join(F.broadcast(chosen), "doc_id")
+
+
+def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000, passed_on: int = 500, sure: float = 0.95) -> DataFrame:
     """Add ``text_score``, ``metadata_score`` and ``quality_score``, probabilities of good quality, to ``docs``.
 
     ``docs`` has doc_id, text, lang and source; ``labels`` has doc_id, quality and, if known, toxic, each 1
     or 0. A document is good if its quality is 1 and it isn't toxic, and bad if either is known to fail. The model
-    learns from at most ``max_rows`` labelled documents and as many unlabelled ones, chosen by a
-    hash of their ID; then every document is scored on its whole text. Null texts count as empty, and
-    null languages and sources as unknown. Labels that are null, or contradict each other, are left
+    learns from at most ``max_rows`` labelled documents, chosen by a hash of their ID. In each round both views judge
+    all unlabelled documents; of those that a view is at least ``sure`` about, up to ``passed_on`` of each class, spread
+    evenly by a hash, teach the other view. Then every document is scored on its whole text. Null texts count
+    as empty, and null languages and sources as unknown. Labels that are null, or contradict each other, are left
     out. With labels of one class or none there is nothing to learn, and all scores are null.
     """
     ship_package(docs.sparkSession)
@@ -213,40 +221,67 @@ def classify_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 5000) -
         good &= agreed("toxic") == 0
     clear = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(good.cast("int").alias("label")).where("label IS NOT NULL")
 
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=500):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), *(pa.array([row.tobytes() for row in view(batch)], pa.binary())
                                           for view in (text_view, metadata_view, word_sets))],
                 names=["label", "text", "metadata", "words"])
 
-    def sample(which: DataFrame) -> DataFrame:
-        return which.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct()
-    unlabelled = ids.join(clear, "doc_id", "left_anti").withColumn("label", F.lit(-1))
-    chosen = sample(ids.join(clear, "doc_id")).unionByName(sample(unlabelled))  # at most 2 * max_rows
-    rows = (docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-            .withColumn("label", F.col("label").cast("int"))
-            .mapInArrow(views, "label int, text binary, metadata binary, words binary").toArrow())
+    known_ids = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().join(clear, "doc_id")
+    rows = _texts_of(docs, known_ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)).select(
+        "text", "lang", "source", "label").mapInArrow(labelled_views, "label int, text binary, metadata binary, words binary").toArrow()
     label = rows["label"].to_numpy()
-    if len({*label.tolist()} - {-1}) < 2:
+    if len({*label.tolist()}) < 2:
         empty = F.lit(None).cast("double")
         return docs.withColumns({"text_score": empty, "metadata_score": empty, "quality_score": empty})
-    matrix = lambda name: np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(len(label), -1)
-    text, metadata = matrix("text"), matrix("metadata")
+    text, metadata = _matrix(rows, "text"), _matrix(rows, "metadata")
     order = np.lexsort((*metadata[:, 36:39].T, *text[:, -2:].T, label))  # the same rows give the same model
     sets = rows["words"].to_pylist()
     of = np.repeat(np.arange(len(label)), [len(x) // 2 for x in sets])
     bucket = np.frombuffer(b"".join(sets), np.uint16).astype(np.int64)
-    learned = np.full(len(label), -1)
-    known = np.setdiff1d(order[label[order] >= 0], order[held_out(label[order])])
-    learned[known] = label[known]
-    weights = telling_words(bucket, of, learned)
-    text = np.hstack([text, word_columns(of, bucket, weights, len(label))])[order]
+    learned = label.copy()
+    learned[order[::HELD_OUT]] = -1
+    telling = telling_words(bucket, of, learned)
+    text = np.hstack([text, word_columns(of, bucket, telling, len(label))])[order]
     del rows, sets, of, bucket  # the driver needs the room to learn
-    model = co_train(text, metadata[order], label[order])
-    model.words = weights
+
+    def surest(model: QualityModel, turn: int) -> tuple[Taught, Taught]:
+        """For the text view what the metadata view is sure of, and the other way round."""
+        limit = np.log(sure / (1 - sure))
+
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, rows=500):
+                odds = np.column_stack([_score(metadata_view(batch), model.metadata), _score(model.text_with_words(batch), model.text)])
+                row, pupil = np.nonzero(np.abs(odds) >= limit)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row)), pa.array(pupil.astype(np.int32)), pa.array((odds[row, pupil] > 0).astype(np.int32))],
+                    names=["doc_id", "pupil", "says"])
+
+        def both_views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in pieces(batches, rows=500):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("pupil"), batch.column("says"), *(pa.array([row.tobytes() for row in x], pa.binary())
+                                                                    for x in (model.text_with_words(batch), metadata_view(batch)))],
+                    names=["pupil", "says", "text", "metadata"])
+
+        judged = docs.select("doc_id", "text", "lang", "source").where("doc_id IS NOT NULL").mapInArrow(
+            judge, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, pupil int, says int")
+        spread = Window.partitionBy("pupil", "says").orderBy(F.xxhash64("doc_id", F.lit(turn)), "doc_id")
+        chosen = (judged.join(clear, "doc_id", "left_anti").withColumn("place", F.row_number().over(spread))
+                  .where(F.col("place") <= passed_on).groupBy("doc_id", "pupil").agg(F.min("says").alias("says")))
+        found = _texts_of(docs, staged(chosen, "sure-labels")).select("text", "lang", "source", "pupil", "says").mapInArrow(
+            both_views, "pupil int, says int, text binary, metadata binary").toArrow()
+        taught = []
+        for pupil, name in enumerate(("text", "metadata")):
+            mine = found.filter(pa.array(found["pupil"].to_numpy() == pupil))
+            x = _matrix(mine, name) if mine.num_rows else np.zeros((0, (text, metadata)[pupil].shape[1]), np.float32)
+            says = mine["says"].to_numpy()
+            same = np.lexsort((*x[:, -9:].T, x.sum(1), says))
+            taught.append((x[same], says[same]))
+        return tuple(taught)
+
+    model = co_train(text, metadata[order], label[order], telling, surest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, rows=500):
