@@ -63,8 +63,11 @@ def _rotation(vectors: DataFrame, width: int) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(square)[1][:, ::-1])
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to smaller ids."""
+def _best(scores: np.ndarray, ids: np.ndarray, k: int, repeated: bool = False) -> np.ndarray:
+    """Positions of the k highest scores, ties to smaller ids; where ids are ``repeated``, each has only its best one."""
+    if repeated:
+        order = np.lexsort((ids, -scores))
+        return order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
     if len(scores) > 4 * k:
         least = np.partition(scores, len(scores) - k)[len(scores) - k]
         kept = np.flatnonzero(scores >= least)
@@ -80,6 +83,7 @@ def search_block(queries: tuple, block: tuple, rotation: np.ndarray, k: int) ->
     rest_x, rest_q = (np.sqrt((r[:, lead:] ** 2).sum(1)) for r in (rx, rq))
     long_x, long_q = (np.sqrt((r**2).sum(1)) for r in (rx, rq))
     slack = 1 + 1e-9 * long_q * long_x.max()
+    repeated = len(np.unique(ids)) < len(ids)
     live = np.flatnonzero(long_q * long_x.max() + slack >= floors)
     for part in np.array_split(live, max(1, len(live) // 128)):
         bounds = rq[part, :lead] @ rx[:, :lead].T + np.outer(rest_q[part], rest_x) + slack[part, None]
@@ -88,7 +92,7 @@ def search_block(queries: tuple, block: tuple, rotation: np.ndarray, k: int) ->
             scores = x[able] @ q[row]
             good = scores >= floors[row]
             able, scores = able[good], scores[good]
-            top = _best(scores, ids[able], k)
+            top = _best(scores, ids[able], k, repeated)
             if len(top):
                 yield row, ids[able[top]], scores[top]
 
