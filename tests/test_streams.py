@@ -5,7 +5,9 @@ import random
 from pyspark.sql import functions as F
 
 from shopstar.plans import jobs
+from shopstar.plans.warehouse import Warehouse
 from shopstar.sinks.keyed import KeyedTable
+from shopstar.sources.tables import RawExports
 from shopstar.streaming import jobs as stream_jobs
 from tests.conftest import odd_dir, rows
 
@@ -58,3 +60,18 @@ def test_campaign_first_touch_keeps_the_earliest_of_several_batches(spark, tmp_p
         raw.where(F.col("unnamed_0") % 3 == part).write.mode("append").parquet(f"{tmp_path}/in")
         got = stream_jobs.run_campaign_first_touch_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert rows(got) == rows(jobs.clean_campaign_orders(spark, odd_dir()))
+
+
+def test_daily_units_keep_no_streaming_state_and_join_halves_of_different_runs(spark, tmp_path):
+    folder = odd_dir()
+    wh = Warehouse(RawExports(spark, folder))
+    names = ("line_products", "line_prices")
+    for name in names:  # each folder holds an empty file from the start
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}")
+    for name, part in (("line_products", 0), ("line_prices", 1), ("line_prices", 0), ("line_products", 1)):
+        spark.read.parquet(f"{folder}/{name}.parquet").where(F.col("unnamed_0") % 2 == part).write.mode("append").parquet(f"{tmp_path}/{name}")
+        got = stream_jobs.run_daily_units_stream(spark, *[f"{tmp_path}/{n}" for n in names], wh, f"{tmp_path}/out", 1)
+    expected = stream_jobs._daily_increments(wh.line_items, wh)
+    assert expected.count() > 0
+    assert rows(got) == rows(expected)
+    assert not (tmp_path / "out/checkpoint/state").exists()
