@@ -233,9 +233,9 @@ UNKNOWN_COUNTRY = "Unknown"
 def sales_rollup(wh: Warehouse) -> DataFrame:
     """Lines, orders and units of the dated fact at all levels of time, product type and merchant country.
 
-    There is one row per group of each of the sixteen levels, with nulls in the columns that a level sums over. The fact
-    is dealt by order. Everything of an order is then in one place, where each level counts it once per group,
-    and only sums for groups are shuffled again.
+    There is one row per group of each of the sixteen levels, with nulls in the columns that a level sums over. All that
+    was sold with an order is gathered in one row, which tells for each level in which groups the order counts. So only
+    sums for groups are shuffled again. Lines and units are added up from the finest level.
     """
     types = wh.products.select("product_id", "product_type")
     countries = wh.merchant_dimension.groupBy("merchant_id").agg(F.min("merchant_country").alias("merchant_country"))
@@ -243,17 +243,30 @@ def sales_rollup(wh: Warehouse) -> DataFrame:
             .select("order_id", F.year("date_id").alias("year"), F.quarter("date_id").alias("quarter"), F.month("date_id").alias("month"),
                     "product_type", F.coalesce("merchant_country", F.lit(UNKNOWN_COUNTRY)).alias("merchant_country"), "quantity"))
     columns = ["year", "quarter", "month", "product_type", "merchant_country"]
-    per_order = rows.repartition("order_id").groupBy("order_id", *columns).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
     levels = [{*time, *product, *country} for time in TIME_LEVELS for product in ((), ("product_type",))
               for country in ((), ("merchant_country",))]
-    groups = F.array(*[F.struct(F.lit(i).alias("level"), *[
-        (F.col(c) if c in level else F.lit(None)).cast("string" if c in columns[3:] else "int").alias(c) for c in columns])
-        for i, level in enumerate(levels)])
-    grouped = per_order.select("order_id", "lines", "units", F.inline(groups))
-    counted = grouped.groupBy("order_id", "level", *columns).agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
-    return counted.groupBy("level", *columns).agg(
-        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units")).drop("level")
+    finest = len(levels) - 1
+
+    def group(row, i: int, **sums: Column) -> Column:
+        return F.struct(F.lit(i).alias("level"), *[
+            (row[c] if c in levels[i] else F.lit(None)).cast("string" if c in columns[3:] else "int").alias(c) for c in columns],
+            *[value.cast("long").alias(name) for name, value in sums.items()])
+
+    def groups_above(i: int) -> Column:
+        return F.array_distinct(F.transform("sold", lambda r: group(r, i, lines=none, units=none)))
+
+    none = F.lit(0)
+    sold = rows.groupBy("order_id", *columns).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    orders = sold.groupBy("order_id").agg(F.collect_list(F.struct(*columns, "lines", "units")).alias("sold"))
+    own_groups = F.transform("sold", lambda r: group(r, finest, lines=r["lines"], units=r["units"]))
+    groups = orders.select(F.inline(F.concat(own_groups, *[groups_above(i) for i in range(finest)]))).groupBy("level", *columns).agg(
+        F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"))
+    row = {c: F.col(c) for c in columns}
+    own = group(row, finest, lines=F.col("lines"), orders=F.col("orders"), units=F.col("units"))
+    above = [group(row, i, lines=F.col("lines"), orders=none, units=F.col("units")) for i in range(finest)]
+    itself = F.struct("level", *columns, "lines", "orders", "units")
+    return (groups.select(F.inline(F.when(F.col("level") == finest, F.array(own, *above)).otherwise(F.array(itself))))
+            .groupBy("level", *columns).agg(*[F.sum(c).alias(c) for c in ("lines", "orders", "units")]).drop("level"))
 
 
 def _segment(column: str) -> Column:

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from shopstar.plans import analytics
-from tests.conftest import rows
+from shopstar.plans.warehouse import Warehouse
+from shopstar.sources.tables import RawExports
+from tests.conftest import odd_dir, rows
 
 
 @pytest.fixture(scope="module")
@@ -15,6 +17,9 @@ def shop(spark):
     def table(data, schema):
         return spark.createDataFrame(data, schema)
 
+    lines = table([("O1", "P00001", "2.50", 2), ("O1", "P00001", None, 5), ("O1", "P00009", "9.00", 1),
+                   ("O2", "P00001", "1" + "0" * 30 + ".00", 1)],
+                  "order_id string, product_id string, price string, quantity int")
     may, june = dt.date(2021, 5, 3), dt.date(2021, 6, 1)
     return SimpleNamespace(
         orders=table([("O1", may, 3), ("O1", may, 3), ("O2", june, 5), ("O3", None, 1)],
@@ -26,9 +31,7 @@ def shop(spark):
         merchant_keys=table([("M00001",)], "merchant_id string"),
         staff_keys=table([("S0000001",), ("S0000002",)], "staff_id string"),
         products=table([("P00001",)], "product_id string"),
-        line_items=table([("O1", "P00001", "2.50", 2), ("O1", "P00001", None, 5), ("O1", "P00009", "9.00", 1),
-                          ("O2", "P00001", "1" + "0" * 30 + ".00", 1)],
-                         "order_id string, product_id string, price string, quantity int"),
+        line_items=lines,
         campaign_orders=table([("O1", "C00001", True), ("O9", "C00001", True), ("O2", "C00002", False),
                                ("O2", None, True)], "order_id string, campaign_id string, availed boolean"),
         raw=SimpleNamespace(campaign_list=table(
@@ -47,3 +50,13 @@ def test_workload_counts_each_order_once_per_staff_member(shop):
 
 def test_discount_value_uses_the_first_listed_rate(shop):
     assert rows(analytics.campaign_discount_value(shop)) == [("C00001", 2, 5.0, 0.1, 0.5), (None, 1, 1e30, None, None)]
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_rollup_does_not_group_by_order_for_each_level(spark):
+    plan = plan_of(analytics.sales_rollup(Warehouse(RawExports(spark, odd_dir())))).splitlines()
+    last = max(i for i, line in enumerate(plan) if "Generate inline" in line and "level" in line)
+    assert not [line for line in plan[:last] if "Aggregate [order_id" in line]
