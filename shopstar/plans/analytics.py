@@ -196,8 +196,7 @@ def order_sla_breaches(wh: Warehouse) -> DataFrame:
 def campaign_discount_value(wh: Warehouse) -> DataFrame:
     """What each campaign's discount is worth over the orders that availed it, at the prices of their lines."""
     availed = wh.campaign_orders.where("availed").select("order_id", "campaign_id")
-    priced = joins.keep_known_bounded(wh.line_items.where("price IS NOT NULL"), wh.products, "product_id",
-                                      LINE_PRODUCT_PATTERN)
+    priced = joins.keep_known_bounded(wh.priced_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
     gross = priced.groupBy("order_id").agg(line_value().alias("gross"))
     listed = (wh.raw.campaign_list.groupBy("campaign_name").agg(F.min_by(F.struct("*"), "unnamed_0").alias("c")).select(
         campaign_id(F.col("c.campaign_id")).alias("campaign_id"), percentage(F.col("c.discount")).alias("discount"),
@@ -282,7 +281,7 @@ def customer_segment_sales(wh: Warehouse) -> DataFrame:
     and user first; each such row then counts once for all six attributes, in the place where its order is.
     """
     attributes = ["country", "gender", "user_type", "job_title", "job_level", "issuing_bank"]
-    sold = joins.keep_known_bounded(wh.order_lines.where(F.col("price").isNotNull()), wh.products, "product_id", LINE_PRODUCT_PATTERN)
+    sold = joins.keep_known_bounded(wh.priced_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
     orders = sold.groupBy("order_id").agg(F.sum("quantity").alias("units"), line_value().alias("revenue"))
     sales = orders.join(wh.orders.select("order_id", "user_id").distinct(), "order_id")
     people = wh.user_profiles.select("user_id", "country", "gender", "user_type")

@@ -31,7 +31,7 @@ def shop(spark):
         merchant_keys=table([("M00001",)], "merchant_id string"),
         staff_keys=table([("S0000001",), ("S0000002",)], "staff_id string"),
         products=table([("P00001",)], "product_id string"),
-        line_items=lines,
+        line_items=lines, priced_lines=lines.where("price IS NOT NULL"),
         campaign_orders=table([("O1", "C00001", True), ("O9", "C00001", True), ("O2", "C00002", False),
                                ("O2", None, True)], "order_id string, campaign_id string, availed boolean"),
         raw=SimpleNamespace(campaign_list=table(
@@ -56,6 +56,15 @@ def plan_of(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_lines_without_a_price_are_left_out_before_prices_are_formatted(spark):
+    raw = RawExports(spark, odd_dir())
+    for query in (analytics.customer_segment_sales, analytics.campaign_discount_value):
+        filters = [line for line in plan_of(query(Warehouse(raw))).splitlines() if "Filter" in line]
+        assert filters and not [line for line in filters if "134217729" in line]  # a constant of the rounding
+    wh = Warehouse(raw)
+    assert rows(wh.priced_lines) == rows(wh.line_items.where("price IS NOT NULL AND order_id IS NOT NULL"))
+
+
 def test_the_rollup_does_not_group_by_order_for_each_level(spark):
     plan = plan_of(analytics.sales_rollup(Warehouse(RawExports(spark, odd_dir())))).splitlines()
     last = max(i for i, line in enumerate(plan) if "Generate inline" in line and "level" in line)
