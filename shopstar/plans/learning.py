@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopstar.plans import cleaning
 from shopstar.plans.warehouse import Warehouse
+from shopstar.session import staged
 from shopstar.sources.tables import RawExports
 
 SEED = 7
@@ -57,10 +58,9 @@ def delay_training_set(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     """(labelled orders, unlabelled orders); the label is the mean recorded delay of the order."""
     labels = wh.delays.where(F.col("delay_in_days").isNotNull()).groupBy("order_id").agg(
         F.avg("delay_in_days").alias("label"))
-    features = order_features(wh)
-    labelled = features.join(labels, "order_id")
-    unlabelled = features.join(labels, "order_id", "left_anti")
-    return labelled, unlabelled
+    # Fitting reads the orders many times, so their features are computed once.
+    orders = staged(order_features(wh).join(labels, "order_id", "left"), "order-features")
+    return orders.where(F.col("label").isNotNull()), orders.where(F.col("label").isNull()).drop("label")
 
 
 def delay_pipeline() -> Pipeline:

@@ -22,3 +22,9 @@ def test_learning_queries_score_their_targets(spark):
     assert forecast.where("forecast_units < 0").count() == 0
     propensity = learning.availed_propensity(spark, folder)
     assert propensity.where("availed_probability < 0 OR availed_probability > 1").count() == 0
+
+
+def test_models_are_fitted_on_stored_features(spark):
+    wh = Warehouse(RawExports(spark, sf_dir("sf0.001")))
+    fitted = [*learning.delay_training_set(wh)]
+    assert not [rows for rows in fitted if "Join" in rows._jdf.queryExecution().optimizedPlan().toString()]
