@@ -96,8 +96,8 @@ def delay_prediction(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def campaign_order_features(wh: Warehouse) -> DataFrame:
     """Campaign transactions with basket size, units, timing and arrival promise."""
-    baskets = wh.line_items.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
-                                                     F.sum("quantity").cast("double").alias("units"))
+    baskets = wh.order_lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
+                                                      F.sum("quantity").cast("double").alias("units"))
     co = wh.campaign_orders.join(baskets, "order_id", "left")
     return co.select(
         "order_id", F.coalesce("campaign_id", F.lit("none")).alias("campaign_id"), "availed",
@@ -115,14 +115,14 @@ def availed_pipeline() -> Pipeline:
     return Pipeline(stages=_categorical(["campaign_id"]) + [assembler, model])
 
 
-def _availed_labelled(wh: Warehouse) -> DataFrame:
-    return campaign_order_features(wh).where(F.col("availed").isNotNull()).withColumn(
+def _availed_labelled(features: DataFrame) -> DataFrame:
+    return features.where(F.col("availed").isNotNull()).withColumn(
         "label", F.col("availed").cast("double"))
 
 
 def evaluate_availed_model(wh: Warehouse) -> dict[str, float]:
     """Held-out area under the ROC curve."""
-    train, test = _availed_labelled(wh).randomSplit([0.8, 0.2], seed=SEED)
+    train, test = _availed_labelled(staged(campaign_order_features(wh), "campaign-features")).randomSplit([0.8, 0.2], seed=SEED)
     model = availed_pipeline().fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     return {"auc": auc}
@@ -131,8 +131,9 @@ def evaluate_availed_model(wh: Warehouse) -> dict[str, float]:
 def availed_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Chance that each campaign-touched order avails the discount."""
     wh = Warehouse(RawExports(spark, raw_dir))
-    model = availed_pipeline().fit(_availed_labelled(wh))
-    scored = model.transform(campaign_order_features(wh))
+    features = staged(campaign_order_features(wh), "campaign-features")  # fitting reads them many times
+    model = availed_pipeline().fit(_availed_labelled(features))
+    scored = model.transform(features)
     return scored.select("order_id", "campaign_id", "availed",
                          vector_to_array("probability")[1].alias("availed_probability"))
 

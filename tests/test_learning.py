@@ -1,5 +1,7 @@
 """Learned models: held-out quality against trivial baselines."""
 
+import pytest
+
 from shopstar.plans import learning
 from shopstar.plans.warehouse import Warehouse
 from shopstar.sources.tables import RawExports
@@ -24,7 +26,17 @@ def test_learning_queries_score_their_targets(spark):
     assert propensity.where("availed_probability < 0 OR availed_probability > 1").count() == 0
 
 
-def test_models_are_fitted_on_stored_features(spark):
+def test_models_are_fitted_on_stored_features(spark, monkeypatch):
     wh = Warehouse(RawExports(spark, sf_dir("sf0.001")))
     fitted = [*learning.delay_training_set(wh)]
+
+    class Recorder:
+        def fit(self, rows):
+            fitted.append(rows)
+            raise InterruptedError
+
+    monkeypatch.setattr(learning, "availed_pipeline", Recorder)
+    with pytest.raises(InterruptedError):
+        learning.availed_propensity(spark, sf_dir("sf0.001"))
+    assert len(fitted) == 3
     assert not [rows for rows in fitted if "Join" in rows._jdf.queryExecution().optimizedPlan().toString()]
