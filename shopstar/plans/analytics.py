@@ -37,8 +37,7 @@ def units_by_type_month(wh: Warehouse) -> DataFrame:
 
 def revenue_by_type_month(wh: Warehouse) -> DataFrame:
     """Revenue (price times quantity, rounded at the end) and lines per (year, month, type)."""
-    lines = wh.line_items.where(F.col("price").isNotNull())
-    lines = joins.keep_known_bounded(lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
+    lines = joins.keep_known_bounded(wh.priced_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN)
     dated = lines.join(wh.orders.select("order_id", "transaction_date"), "order_id").where(
         F.col("transaction_date").isNotNull())
     typed = dated.join(wh.products.select("product_id", "product_type"), "product_id")
