@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.dates import marker_to_timestamp
+from shopstar.functions.ids import LINE_PRODUCT_PATTERN
 from shopstar.functions.text import blank_to_null, strip
+from shopstar.operators import joins
 from shopstar.plans.analytics import known_lines, line_value
 from shopstar.plans.warehouse import Warehouse
 from shopstar.session import staged
@@ -34,7 +36,7 @@ def campaign_lift(wh: Warehouse, days: int = 30) -> DataFrame:
     starts = (dated.where("campaign_id IS NOT NULL").groupBy("campaign_id", "user_id").agg(F.min("day").alias("start"))
               .where((F.date_sub("start", days) >= covered.select("first").scalar()) & (F.date_add("start", days) <= covered.select("last").scalar())))
     span = lambda day: F.floor(F.unix_date(day) / days)
-    revenue = known_lines(wh).where("price IS NOT NULL").groupBy("order_id").agg(line_value().alias("revenue"))
+    revenue = joins.keep_known_bounded(wh.priced_lines, wh.products, "product_id", LINE_PRODUCT_PATTERN).groupBy("order_id").agg(line_value().alias("revenue"))
     earlier = F.lag("day").over(Window.partitionBy("user_id", "order_id").orderBy("day"))
     daily = (dated.withColumn("earlier", earlier).join(revenue, "order_id", "left")
              .groupBy("user_id", "day", "earlier", F.col("campaign_id").alias("own_campaign"))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shopstar.plans import analytics
+from shopstar.plans import analytics, buyers
 from shopstar.plans.warehouse import Warehouse
 from shopstar.sources.tables import RawExports
 from tests.conftest import odd_dir, rows
@@ -58,7 +58,7 @@ def plan_of(df):
 
 def test_lines_without_a_price_are_left_out_before_prices_are_formatted(spark):
     raw = RawExports(spark, odd_dir())
-    for query in (analytics.revenue_by_type_month, analytics.customer_segment_sales, analytics.campaign_discount_value):
+    for query in (analytics.revenue_by_type_month, analytics.customer_segment_sales, analytics.campaign_discount_value, buyers.campaign_lift):
         filters = [line for line in plan_of(query(Warehouse(raw))).splitlines() if "Filter" in line]
         assert filters and not [line for line in filters if "134217729" in line]  # a constant of the rounding
     wh = Warehouse(raw)

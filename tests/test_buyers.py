@@ -29,10 +29,11 @@ def shop(spark):
     products = [(f"P{i:05}",) for i in range(25)]
     known = {p for p, in products}
     fact = [(o, u, p) for o, u, _ in headers for o2, p, _, _ in lines if o == o2 and p in known]
+    sold = spark.createDataFrame(lines, "order_id string, product_id string, price string, quantity int")
     return SimpleNamespace(
         headers=headers, lines=lines, campaigns=dict(campaigns), people=people, known=known, fact=fact,
         orders=spark.createDataFrame(headers, "order_id string, user_id string, transaction_date date"),
-        order_lines=spark.createDataFrame(lines, "order_id string, product_id string, price string, quantity int"),
+        order_lines=sold, priced_lines=sold.where("price IS NOT NULL"),
         campaign_orders=spark.createDataFrame(campaigns, "order_id string, campaign_id string"),
         user_profiles=spark.createDataFrame(people, "user_id string, country string, gender string, birthdate string"),
         products=spark.createDataFrame(products, "product_id string"),
