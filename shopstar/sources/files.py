@@ -1,4 +1,4 @@
-"""File sources: CSV (comma or tab separated), Parquet and JSON exports.
+"""File sources: CSV (comma or tab separated), Parquet and JSON exports, and the base of binary ones.
 
 Text formats are read as strings and parsed later with ``try_cast``, so one malformed
 value never aborts a read and the schema never depends on inference.
@@ -6,8 +6,11 @@ value never aborts a read and the schema never depends on inference.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +85,28 @@ def read_json_columns(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
              .select("_file", "column", F.explode("values").alias("_index", "value")))
     wide = cells.groupBy("_file", "_index").pivot("column").agg(F.first("value"))
     return wide.withColumn("_index", F.col("_index").try_cast("bigint"))
+
+
+def read_binary(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(path, content) of whole files."""
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    return files.select("path", "content")
+
+
+ROWS_PER_BATCH = 5000
+
+
+def record_batches(path: str, names: Sequence[str], rows: Iterable[Sequence[str | None]]) -> Iterator[pa.RecordBatch]:
+    """(path, row_number, cells) of one decoded file, at most ``ROWS_PER_BATCH`` rows at a time.
+
+    Cells that a row lacks are null. Of columns that share a name the last one counts.
+    """
+    places = {name: i for i, name in enumerate(names)}
+    rows, first = iter(rows), 0
+    while part := list(islice(rows, ROWS_PER_BATCH)):
+        values = [row[i] if i < len(row) else None for row in part for i in places.values()]
+        cells = pa.MapArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * len(places),
+                                        pa.array(list(places) * len(part), pa.string()), pa.array(values, pa.string()))
+        yield pa.RecordBatch.from_arrays([pa.array([path] * len(part)), pa.array(range(first, first + len(part)), pa.int64()), cells],
+                                         names=["path", "row_number", "cells"])
+        first += len(part)

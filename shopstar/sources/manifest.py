@@ -125,7 +125,7 @@ def ingest(spark: SparkSession, manifest: DataFrame, trusted_digests: Iterable[s
         if fmt == "pkl":
             refused = read_pickles(spark, paths, trusted_digests=trusted).where(F.col("status") == "refused")
             skipped.append(refused.select("path", name, F.lit("untrusted pickle").alias("reason")))
-    source_file = F.regexp_extract("path", r"([^/]+)$", 1).alias("source_file")
+    source_file = F.substring_index("path", "/", -1).alias("source_file")
     return (reduce(DataFrame.unionByName, records).select("table_name", "path", source_file, "row_number", "cells"),
             reduce(DataFrame.unionByName, skipped))
 

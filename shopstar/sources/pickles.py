@@ -3,7 +3,7 @@
 Unpickling runs code chosen by whoever wrote the file, so a file is unpickled only if the
 SHA-256 digest of its bytes is in the caller's trusted set (or ``trust_all`` is given for a
 folder the caller controls). Refused files give one row with status ``refused`` and no cells.
-Decoding runs on executors, one file per row inside ``mapInPandas``.
+Decoding runs on executors, one file after the other; a task holds one unpickled frame at a time.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import pickle
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstar.session import ship_package
+from shopstar.sources.files import read_binary, record_batches
 
 PICKLE_SCHEMA = "path string, row_number bigint, cells map<string, string>, status string"
 
@@ -31,30 +33,21 @@ def _text(value) -> str | None:
     return str(value)
 
 
-def _frame_records(obj) -> Iterator[dict[str, str | None]]:
-    frame = obj if isinstance(obj, pd.DataFrame) else pd.DataFrame(obj)
-    for row in frame.itertuples(index=False, name=None):
-        yield {str(c): _text(v) for c, v in zip(frame.columns, row)}
-
-
 def _decoder(trusted: frozenset[str] | None):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"path": [], "row_number": [], "cells": [], "status": []}
-            for path, content in zip(batch["path"], batch["content"]):
-                data = bytes(content)
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                data = content.as_py()
                 if trusted is not None and hashlib.sha256(data).hexdigest() not in trusted:
-                    out["path"].append(path)
-                    out["row_number"].append(None)
-                    out["cells"].append(None)
-                    out["status"].append("refused")
+                    yield pa.RecordBatch.from_pydict({
+                        "path": [path.as_py()], "row_number": pa.nulls(1, pa.int64()),
+                        "cells": pa.nulls(1, pa.map_(pa.string(), pa.string())), "status": ["refused"]})
                     continue
-                for n, cells in enumerate(_frame_records(pickle.loads(data))):
-                    out["path"].append(path)
-                    out["row_number"].append(n)
-                    out["cells"].append(cells)
-                    out["status"].append("read")
-            yield pd.DataFrame(out)
+                loaded = pickle.loads(data)
+                frame = loaded if isinstance(loaded, pd.DataFrame) else pd.DataFrame(loaded)
+                rows = ([_text(v) for v in row] for row in frame.itertuples(index=False, name=None))
+                for records in record_batches(path.as_py(), [str(c) for c in frame.columns], rows):
+                    yield records.append_column("status", pa.array(["read"] * records.num_rows))
     return decode
 
 
@@ -68,5 +61,4 @@ def read_pickles(spark: SparkSession, paths: str | Sequence[str], trusted_digest
         raise PermissionError("refusing to unpickle files without trusted digests or trust_all=True")
     trusted = None if trust_all else frozenset(trusted_digests)
     ship_package(spark)
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.select("path", "content").mapInPandas(_decoder(trusted), PICKLE_SCHEMA)
+    return read_binary(spark, paths).mapInArrow(_decoder(trusted), PICKLE_SCHEMA)
