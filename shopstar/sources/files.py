@@ -88,9 +88,12 @@ def read_json_columns(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
 
 def read_binary(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """(path, content) of whole files."""
+    """(path, content) of whole files, dealt evenly over tasks.
+
+    Scans pack small files together by their bytes, but unpacking and decoding them takes far longer than reading.
+    """
     files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.select("path", "content")
+    return files.select("path", "content").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 ROWS_PER_BATCH = 5000
