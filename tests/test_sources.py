@@ -11,6 +11,7 @@ from shopstar.operators.calendar import time_spine
 from shopstar.sources.files import NULL_TOKENS, read_csv, read_json_columns, read_json_records, read_tsv
 from shopstar.plans.warehouse import Warehouse
 from shopstar.sinks.files import write_csv
+from shopstar.sources.html import html_table_records
 from shopstar.sources.manifest import CELL_COLUMNS, ManifestExports, ingest, raw_rows
 from shopstar.sources.tables import RawExports
 from tests.conftest import odd_dir, rows
@@ -114,3 +115,12 @@ def test_a_manifest_of_all_tables_reaches_all_cleaners(spark, tmp_path):
         assert rows(getattr(got, name)) == rows(getattr(Warehouse(raw), name)), name
     for half in ("line_products", "line_prices"):
         assert rows(got.raw.table(half).groupBy("pair_id").count()) == rows(raw.table(half).groupBy("pair_id").count())
+
+
+def test_pages_of_one_file_are_parsed_by_several_tasks(spark):
+    page = "<table><thead><tr><th></th><th>name</th></tr></thead><tbody><tr><th>0</th><td>ann</td></tr></tbody></table>"
+    pages = spark.range(40).select(F.col("id").alias("page_id"), F.lit("staff").alias("dataset"), F.lit(1).alias("page_no"),
+                                   F.when(F.col("id") > 0, page).otherwise("<p>no table</p>").alias("html")).coalesce(1)
+    found = html_table_records(pages).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.page_id, r.row_number, r.cells["name"]) for r in found) == [(i, 0, "ann") for i in range(1, 40)]
+    assert len({r.task for r in found}) > 1
