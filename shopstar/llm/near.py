@@ -3,7 +3,8 @@
 Two sets can only be similar if they share an element among the first few in a common order, rare ones
 first (the prefix filter). Documents whose sets are equal form one group from the start. For every
 prefix element the smallest set becomes the hub of all that share it, so any similar pair meets at a
-hub. Hubs first compare parity sketches, which are a small part of a set's size and never rule out a
+hub. Prefixes are a little longer than that takes, so similar sets share several elements; sets that share
+fewer with all others leave. Hubs then compare parity sketches, which are a small part of a set's size and never rule out a
 similar pair; sets without a possible partner leave. The rest are intersected exactly, and only a spanning
 forest of the links found goes on, never all pairs. Large hubs are compared in blocks by separate tasks.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.batches import flat, lists, mix, pieces, signed, texts_of, words
@@ -23,6 +24,8 @@ from shopstar.session import Scratch, ship_package
 
 BUCKETS = 1 << 18
 BLOCK = 1000
+#: Similar sets must share one more of their first elements for every so many elements.
+SHARE = 50
 COLUMNS = 4096
 
 
@@ -143,6 +146,27 @@ def deal(members: DataFrame) -> DataFrame:
             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("own", "other", "blocks"))
 
 
+def least_shared(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many of their first elements two similar sets share at least, if the smaller one has ``n`` elements."""
+    return np.minimum(1 + n // SHARE, (percent * n + 99) // 100)
+
+
+def of_similar_size(dealt: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``dealt`` whose n_shingles allows them to be similar to another set that the same task compares."""
+    by_size = Window.partitionBy("hub", "i", "j").orderBy("n_shingles")
+    n = F.col("n_shingles")
+    return (dealt.withColumns({"less": F.lag(n).over(by_size), "more": F.lead(n).over(by_size)})
+            .where((100 * F.col("less") >= percent * n) | (100 * n >= percent * F.col("more"))).drop("less", "more"))
+
+
+def needed_hubs(stars: DataFrame) -> DataFrame:
+    """``stars`` without the hubs whose sets all meet at one smaller hub, too."""
+    least = stars.groupBy("set_id").agg(F.min("hub").alias("least"))
+    needed = (stars.join(least, "set_id").groupBy("hub").agg(F.min("least").alias("a"), F.max("least").alias("b"))
+              .where("a < b OR a = hub").select("hub"))
+    return stars.join(needed, "hub", "left_semi")
+
+
 def forest(ids: np.ndarray, values: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links (root, member) that connect the same sets as all pairs of at least ``percent`` similarity do."""
     n = len(ids)
@@ -190,7 +214,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             values, counts = shingle_sets(batch, width, often.value)
-            size = np.where(counts > 0, counts - (percent * counts + 99) // 100 + 1, 0)
+            size = np.where(counts > 0, counts - (percent * counts + 99) // 100 + least_shared(counts, percent), 0)
             place = np.arange(len(values)) - np.repeat(np.cumsum(counts) - counts, counts)
             first = signed(values[place < np.repeat(size, counts)])
             yield pa.RecordBatch.from_arrays(
@@ -204,36 +228,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         sign, f"doc_id {kind}, text_key long, n_shingles long, set_id long, prefix array<long>, sketch binary"), "shingles")
     index = signed_docs.select("set_id", F.explode("prefix").alias("token")).repartition("token")  # for both uses
     hubs = index.groupBy("token").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    stars = scratch.keep(index.join(hubs.drop("last"), "token").select("set_id", "hub").distinct(), "stars")
+    stars = scratch.keep(index.join(hubs.drop("last"), "token").groupBy("set_id", "hub").agg(F.count("*").alias("shared")), "stars")
 
     def sift(table: pa.Table) -> pa.Table:
         able = promising(table["sketch"].to_pylist(), table["n_shingles"].to_numpy(), percent)
         return table.select(["hub", "set_id"]).filter(pa.array(able))
 
-    sketches = signed_docs.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    stars = scratch.keep(deal(stars).join(sketches, "set_id").groupBy("hub", "i", "j").applyInArrow(sift, "hub long, set_id long")
-                   .distinct(), "possible-stars")
-
-    # One document stands for each set; its shingles go to every hub of the set.
+    # Sketches and texts are large. So only sets that share enough with others and meet one of like size send theirs.
+    smallest = F.expr(f"(n_shingles * {percent} + 99) div 100")  # the smallest set that may be similar
+    enough = F.least(1 + F.floor(smallest / SHARE), F.floor((percent * smallest + 99) / 100))
+    sizes = (signed_docs.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
+             .join(stars.groupBy("set_id").agg(F.sum("shared").alias("shared")), "set_id")
+             .where(F.col("shared") >= enough).drop("shared"))
+    dealt = scratch.keep(of_similar_size(deal(stars.drop("shared")).join(sizes, "set_id"), percent), "sized-stars")
+    sketches = signed_docs.select("set_id", "sketch").join(dealt.select("set_id").distinct(), "set_id", "left_semi").groupBy(
+        "set_id").agg(F.first("sketch").alias("sketch"))
+    stars = scratch.keep(dealt.join(sketches, "set_id").groupBy("hub", "i", "j").applyInArrow(sift, "hub long, set_id long")
+                         .distinct(), "possible-stars")
+
+    # One document stands for each set; its text, which is smaller than its shingles, goes to every hub of the set.
     known = scratch.keep(
-        stars.groupBy("set_id").agg(F.collect_list("hub").alias("hubs"))  # no more hubs than prefix elements
+        deal(needed_hubs(stars)).groupBy("set_id").agg(F.collect_list(F.struct("hub", "i", "j")).alias("tasks"))
         .join(signed_docs.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("d")), "set_id")
-        .select("set_id", "hubs", "d.*"), "known")
-    texts = texts_of(docs, known).select("set_id", "hubs", "text")
-
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            values, counts = shingle_sets(batch, width)
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("hubs"), lists(signed(values), counts)],
-                                             names=["set_id", "hubs", "shingles"])
+        .select("set_id", "tasks", "d.*"), "known")
+    dealt = texts_of(docs, known).select("set_id", "text", F.inline("tasks"))
 
-    members = texts.mapInArrow(elements, "set_id long, hubs array<long>, shingles array<long>").select(
-        "set_id", "shingles", F.explode("hubs").alias("hub"))
-    dealt = members.join(deal(stars), ["hub", "set_id"])
     def compare(table: pa.Table) -> pa.Table:
-        column = table["shingles"].combine_chunks()
-        counts = np.diff(column.offsets.to_numpy())
-        root, member = forest(table["set_id"].to_numpy(), column.flatten().to_numpy(), counts.astype(np.int64), percent)
+        values, counts = zip(*(shingle_sets(batch, width) for batch in pieces(table.select(["text"]).to_batches())), strict=True)
+        root, member = forest(table["set_id"].to_numpy(), np.concatenate(values), np.concatenate(counts), percent)
         return pa.table({"a": root, "b": member})
 
     links = dealt.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long")
