@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.llm.batches import extended, flat, mix, pieces, words
+from shopstar.llm.batches import extended, flat, mix, pieces
+from shopstar.llm.wordspans import spans
 from shopstar.session import ship_package, staged
 
 #: Characters by what they are: letters by case, digits, spaces and line ends together, every other sign alone.
@@ -28,47 +29,63 @@ METADATA = 4 + 32 + 9
 BEGINNING, WORD_BITS, TELLING = 7, 15, 1024
 #: One labelled row in so many is left for the calibration.
 HELD_OUT = 5
-_LETTERS = np.full(256, 32, np.uint8)
-_LETTERS[48:58], _LETTERS[97:123], _LETTERS[128:] = np.arange(48, 58), np.arange(97, 123), np.arange(128, 256)
-_LETTERS[65:91] = _LETTERS[97:123]
-
-
-def _groups(data: np.ndarray) -> np.ndarray:
-    table = np.arange(256, dtype=np.int64) % 26 + 6
-    table[97:123], table[65:91], table[48:58], table[128:] = 0, 1, 2, 3
-    table[32], table[10] = 4, 5
-    return table[data]
+_BYTES = np.arange(256)
+_LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+_SPACES = np.isin(_BYTES, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]).astype(np.uint8)
+_LETTERS = np.where((_LOWER >= 97) & (_LOWER <= 122) | (_BYTES >= 48) & (_BYTES <= 57) | (_BYTES >= 128), _LOWER, 32).astype(np.uint8)
+_GROUPS = (_BYTES % 26 + 6).astype(np.uint8)
+_GROUPS[97:123], _GROUPS[65:91], _GROUPS[48:58], _GROUPS[128:], _GROUPS[32], _GROUPS[10] = range(6)
+
+
+def _mapped(data: np.ndarray, table: np.ndarray, more: bytes = b"") -> np.ndarray:
+    """What ``table`` holds for each byte, then ``more``; several times faster than indexing the table."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()) + more, np.uint8)
+
+
+def _histograms(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How often each number below ``size`` stands in each row's stretch of ``values``."""
+    counts = np.empty((len(starts), size), np.int64)
+    for row, (start, end) in enumerate(zip(starts.tolist(), ends.tolist(), strict=True)):
+        counts[row] = np.bincount(values[start:end], minlength=size)
+    return counts
+
+
+def _repeated_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each row has, and how many of them equal the word before, A-Z in lower case."""
+    starts, ends, before = spans(_mapped(data, _SPACES) == 0, offsets)
+    n, size, lower = np.diff(before), ends - starts, _mapped(data, _LOWER)
+    first, last = lower[starts], lower[ends - 1]
+    alike = (size[1:] == size[:-1]) & (first[1:] == first[:-1]) & (last[1:] == last[:-1])
+    borders = before[(before > 0) & (before < len(starts))]
+    alike[borders - 1] = False
+    pair = np.flatnonzero(alike)  # only these are compared byte by byte
+    if len(pair):
+        places = np.cumsum(size[pair]) - size[pair]
+        left = np.repeat(starts[pair] - places, size[pair]) + np.arange(size[pair].sum())
+        right = left + np.repeat(starts[pair + 1] - starts[pair], size[pair])
+        pair = pair[~np.logical_or.reduceat(lower[left] != lower[right], places)]
+    return n, np.diff(np.searchsorted(pair, before))
 
 
 def text_view(batch: pa.RecordBatch) -> np.ndarray:
     """Frequencies of pairs of character groups, and how varied the words are; one row per text."""
     data, offsets = flat(batch.column("text"))
-    rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-    group = _groups(data)
-    inside = rows[1:] == rows[:-1]
-    pairs = (rows[:-1] << PAIR_BITS | group[:-1] << 5 | group[1:])[inside]
-    counts = np.bincount(pairs, minlength=batch.num_rows << PAIR_BITS).reshape(batch.num_rows, -1)
-    hashes, _, before = words(data, offsets)
-    of = np.repeat(np.arange(batch.num_rows), np.diff(before))
-    same = np.bincount(of[1:][(hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])], minlength=batch.num_rows)
-    n = np.maximum(1, np.diff(before))
+    group = _mapped(data, _GROUPS).astype(np.uint16)
+    counts = _histograms(group[:-1] << 5 | group[1:], offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - 1), 1 << PAIR_BITS)
+    n, same = _repeated_words(data, offsets)
     return np.hstack([np.sqrt(counts / np.maximum(1, counts.sum(1, keepdims=True))),
-                      (same / n)[:, None], (n < 5)[:, None]]).astype(np.float32)
+                      (same / np.maximum(1, n))[:, None], (n < 5)[:, None]]).astype(np.float32)
 
 
 def word_beginnings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash bucket of the beginning of every run of letters and digits, A-Z in lower case."""
     data, offsets = flat(batch.column("text"))
-    data = np.concatenate([_LETTERS[data], np.full(BEGINNING, 32, np.uint8)])
-    begins = data != 32
-    begins[1:] &= (data[:-1] == 32) | np.isin(np.arange(1, len(data)), offsets, kind="table")
-    starts = np.flatnonzero(begins)
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    code, inside = np.zeros(len(starts), np.uint64), np.ones(len(starts), bool)
-    for i in range(BEGINNING):
-        inside &= (data[starts + i] != 32) & (starts + i < offsets[rows + 1])
-        code = code << np.uint64(8) | np.where(inside, data[starts + i], 0).astype(np.uint64)
-    return rows, (mix(code) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    data = _mapped(data, _LETTERS, b" " * 8)
+    starts, ends, before = spans(data[:-8] != 32, offsets)
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)[starts].view(">u8")[:, 0].astype(np.uint64)
+    rest = (8 * (8 - np.minimum(ends - starts, BEGINNING))).astype(np.uint64)  # bits of what follows the beginning
+    code = eight >> rest << rest >> np.uint64(8 * (8 - BEGINNING))
+    return np.repeat(np.arange(batch.num_rows), np.diff(before)), (mix(code) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
 def word_sets(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -112,12 +129,13 @@ def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
             if value is not None:
                 out[row, start + sum(str(value).encode()) % size] = 1
     size = np.diff(offsets)
-    share = lambda which: np.diff(np.concatenate([[0], np.cumsum(which)])[offsets]) / np.maximum(1, size)
-    upper, other = (data >= 65) & (data <= 90), (data > 32) & (data < 48) & (data != 44) & (data != 46)
-    spaces, lines = share(data == 32), share(data == 10)
+    counts = _histograms(data, offsets[:-1], offsets[1:], 256)
+    share = lambda which: counts[:, which].sum(1) / np.maximum(1, size)
+    upper, other = share(slice(65, 91)), share([i for i in range(33, 48) if chr(i) not in ",."])
+    spaces, lines, digits, bars = share([32]), share([10]), share(slice(48, 58)), share([124])
     out[:, 36:] = np.column_stack([
-        np.log1p(size) / 10, np.sqrt(share(upper)), share(upper) > 0.3, np.sqrt(share(other)), share(other) > 0.05,
-        spaces, np.sqrt(lines), np.sqrt(share((data >= 48) & (data <= 57))), np.sqrt(share(data == 124))])
+        np.log1p(size) / 10, np.sqrt(upper), upper > 0.3, np.sqrt(other), other > 0.05,
+        spaces, np.sqrt(lines), np.sqrt(digits), np.sqrt(bars)])
     return out
 
 

@@ -9,22 +9,29 @@ _SOLID = np.ones(256, bool)
 _SOLID[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte start and end of every word, and how many words stand before each row (rows + 1).
+def spans(solid: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of ``solid`` bytes, and how many runs stand before each row (rows + 1).
 
-    Words are runs of bytes other than ASCII white space; none crosses the border of two rows.
+    No run crosses the border of two rows.
     """
-    solid = _SOLID[data]
     begins, stops = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     stops[:-1] &= ~solid[1:]
-    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    inner = offsets[(offsets > 0) & (offsets < len(solid))]
     begins[inner] = solid[inner]
     stops[inner - 1] = solid[inner - 1]
     starts = np.flatnonzero(begins)
     return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and end of every word, and how many words stand before each row (rows + 1).
+
+    Words are runs of bytes other than ASCII white space; none crosses the border of two rows.
+    """
+    return spans(_SOLID[data], offsets)
+
+
 def word_numbers(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One number per word, the same for the same bytes and for no others."""
     places = np.concatenate([[0], np.cumsum(ends - starts)])
